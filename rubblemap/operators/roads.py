@@ -35,7 +35,16 @@ TUNNEL_WORD = "tünel"
 # Grid cell for Mercator joins, in metres.
 MERCATOR_CELL = 128.0
 
-BUILDING_COLS = ("b_id", "b_height", "b_cx", "b_cy", "b_area")
+# The default road filter in plain SQL, used to test eligible_roads.
+ELIGIBLE_ROADS_SQL = """
+SELECT id, class, highway, tunnel, bridge, name, geom
+FROM roads
+WHERE class = 'highway'
+  AND highway NOT IN ('cyclewayfootwaypedestriansteps', '')
+  AND tunnel = 0
+  AND bridge = 0
+  AND lower(name) NOT LIKE '%tünel%'
+"""
 
 
 def eligible_roads(roads: DataFrame, preset: str = "default", keep_unnamed: bool = False) -> DataFrame:
@@ -237,3 +246,18 @@ def road_exposure_ranking(stats: DataFrame, floor: float = 3.0) -> DataFrame:
         "exposure", F.col("avg_height") / F.when(d < floor, F.lit(float(floor))).otherwise(d)
     )
     return global_row_number(ranked, [F.col("exposure").desc(), F.col("id").asc()], out="rank")
+
+
+def point_ratio(points: DataFrame, floor: float = 3.0) -> DataFrame:
+    """Per road point: height over its footprint distance raised to
+    ``floor`` (the floor applies per point here), with the point in degrees."""
+    from rubblemap.functions import projection as P
+
+    d = F.col("distance_to_road")
+    return points.select(
+        "building_id",
+        "road_id",
+        (F.col("height") / F.when(d < floor, F.lit(float(floor))).otherwise(d)).alias("ratio"),
+        P.x_to_lon(F.col("x")).alias("lon"),
+        P.y_to_lat(F.col("y")).alias("lat"),
+    )

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from rubblemap.operators import roads as R
 from rubblemap.sources.layers import read_table
-from rubblemap.sources.tables import TableStore, table_root
+from rubblemap.sources.tables import TableStore, configure_session, table_root
 
 
 def dataset_store(spark: SparkSession, data_dir: str) -> TableStore:
     """The table store for results derived from the tables in ``data_dir``:
     one folder per input folder under the session's table root."""
+    configure_session(spark)
     tag = data_dir.rstrip("/").split("/")[-1] or "data"
     tag = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in tag)
     return TableStore(spark, f"{table_root(spark)}/{tag}")
@@ -152,8 +153,7 @@ def road_blockage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = dataset_store(spark, data_dir)
     b = _blockage(spark, data_dir)
-    zones = read_table(spark, data_dir, "admin_areas")
-    store.replace(zone_metrics_from(zones, b), "zone_metrics")
+    zone_metrics_from(read_table(spark, data_dir, "admin_areas"), b, store)
     return b.points_kept.select("building_id", "road_id", "x", "y", "height", "distance_to_road")
 
 
@@ -196,3 +196,7 @@ def table_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     blocked = b.blocked_lines.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("blocked_lines").alias("table_name"), "row_count")
     total = buildings.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("buildings").alias("table_name"), "row_count")
     return blocked.unionByName(total)
+
+
+def point_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.point_ratio(_blockage(spark, data_dir).points_kept)

@@ -25,8 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame read from few files over all cores before costly
+    per-row work.  Large inputs already arrive in more splits than cores and
+    are left alone, so this never adds a shuffle at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_layer(df: DataFrame, srid: int, text_col: str = "geom", out: str = "g", problem: str | None = None) -> DataFrame:
-    return W.parse_wkt_columns(df, text_col, srid, out=out, problem=problem)
+    return W.parse_wkt_columns(spread(df), text_col, srid, out=out, problem=problem)
 
 
 def scan_layer(df: DataFrame, layer: str, srid: int | None = None, id_col: str | None = None) -> DataFrame:

@@ -30,6 +30,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def configure_session(spark: SparkSession) -> None:
+    """Runtime settings the jobs rely on.
+
+    Constraint propagation is turned off: on wide rows with many derived
+    columns (the place table, geometry arrays) Catalyst spends seconds per
+    plan inferring constraints that never prune anything.  Adaptive
+    execution and its skew-join splitting stay on, so a hot grid cell is
+    split across tasks at run time."""
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Geometry rows are costly per byte; keep shuffle partitions of a few
+    # hundred kilobytes instead of merging a whole small layer into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+
+
 def table_root(spark: SparkSession) -> str:
     root = spark.conf.get(TABLE_ROOT_KEY, None)
     if not root:
@@ -79,7 +95,9 @@ class TableStore:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
-        return self.read(name)
+        if partition_by:
+            return self.read(name)
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def rewrite(self, df: DataFrame, name: str) -> DataFrame:
         """Replace ``name`` with a frame computed from ``name`` itself: the
