@@ -239,8 +239,22 @@ def closest_point(segs: Column, px: Column, py: Column) -> Column:
         dy = s["by"] - s["ay"]
         l2 = dx * dx + dy * dy
         r = F.when(l2 > 0, ((px - s["ax"]) * dx + (py - s["ay"]) * dy) / l2).otherwise(F.lit(0.0))
-        qx = F.when(r <= 0, s["ax"]).when(r >= 1, s["bx"]).otherwise(s["ax"] + r * dx)
-        qy = F.when(r <= 0, s["ay"]).when(r >= 1, s["by"]).otherwise(s["ay"] + r * dy)
+        # On an axis-parallel edge the free coordinate is the point's own,
+        # clamped, which keeps it exact instead of ax + r * dx.
+        qx = (
+            F.when(r <= 0, s["ax"])
+            .when(r >= 1, s["bx"])
+            .when(dx == 0, s["ax"])
+            .when(dy == 0, px)
+            .otherwise(s["ax"] + r * dx)
+        )
+        qy = (
+            F.when(r <= 0, s["ay"])
+            .when(r >= 1, s["by"])
+            .when(dy == 0, s["ay"])
+            .when(dx == 0, py)
+            .otherwise(s["ay"] + r * dy)
+        )
         d = F.hypot(px - qx, py - qy)
         return F.when(d < acc["d"], F.struct(d.alias("d"), qx.alias("x"), qy.alias("y"))).otherwise(acc)
 

@@ -55,12 +55,15 @@ def prepared_roads(roads: DataFrame, store: TableStore, preset: str = "default")
     return store.replace(R.prepare_roads(R.eligible_roads(roads, preset)), f"roads_prepared_{preset}")
 
 
-def run_points(buildings: DataFrame, roads: DataFrame, store: TableStore, preset: str = "default", k: int = 2):
-    """Stages up to the road points: prepared buildings and road points."""
+def run_points(
+    buildings: DataFrame, roads: DataFrame, store: TableStore, preset: str = "default", k: int = 2, name: str = "road_points"
+):
+    """Stages up to the road points: prepared buildings and road points
+    (stored as ``name``)."""
     bld = prepared_buildings(buildings, store)
     rds = prepared_roads(roads, store, preset)
     candidates = R.building_road_candidates(bld, rds)
-    points = store.replace(R.nearest_roads(candidates, k), "road_points")
+    points = store.replace(R.nearest_roads(candidates, k), name)
     return bld, points
 
 
@@ -73,14 +76,19 @@ def road_blockage(
     prune_match: str = "coords",
 ) -> Blockage:
     """Road points, sight lines, segment means, blocked lines and what
-    survives pruning, each written to ``store``."""
-    bld, points = run_points(buildings, roads, store, preset, k)
-    lines = store.replace(R.sight_lines(points, k), "sight_lines")
+    survives pruning, each written to ``store``.
+
+    The points and lines before pruning are kept as ``road_points_all`` and
+    ``sight_lines_all``; pruning then writes what survives as
+    ``road_points`` and ``sight_lines``, so the stored road-point and
+    sight-line tables end without the blocked rows."""
+    bld, points = run_points(buildings, roads, store, preset, k, name="road_points_all")
+    lines = store.replace(R.sight_lines(points, k), "sight_lines_all")
     stats = store.replace(R.road_segment_stats(roads, points), "road_segments")
     touches = R.line_building_touches(lines, bld)
     blocked = store.replace(R.blocked_lines(touches), "blocked_lines")
-    lines_kept = store.rewrite(R.prune_lines(lines, blocked), "sight_lines")
-    points_kept = store.rewrite(R.prune_points(points, blocked, prune_match), "road_points")
+    lines_kept = store.replace(R.prune_lines(lines, blocked), "sight_lines")
+    points_kept = store.replace(R.prune_points(points, blocked, prune_match), "road_points")
     return Blockage(bld, points, lines, stats, blocked, lines_kept, points_kept)
 
 
