@@ -22,9 +22,10 @@ from rubblemap.sources.layers import parse_layer, prepare
 
 
 def prepare_heights(heights: DataFrame) -> DataFrame:
-    """Usable surveyed footprints with ``h_`` arrays in EPSG:4326 and ``hm_``
-    arrays in EPSG:3857 (with area), the Mercator geometry kept as ``hm_g``."""
-    parsed = parse_layer(heights.select("ogc_fid", "height", "geom"), 4326).filter(F.col("g").isNotNull())
+    """Surveyed footprints with ``h_`` arrays in EPSG:4326 and ``hm_``
+    arrays in EPSG:3857 (with area), the Mercator geometry kept as ``hm_g``;
+    unusable geometry leaves them NULL (see :func:`usable_heights`)."""
+    parsed = parse_layer(heights.select("ogc_fid", "height", "geom"), 4326)
     parsed = parsed.withColumn("hm_g", P.to_mercator(F.col("g")))
     df = prepare(parsed, "g", "h_")
     df = prepare(df, "hm_g", "hm_", measures=True)
@@ -32,12 +33,16 @@ def prepare_heights(heights: DataFrame) -> DataFrame:
 
 
 def prepare_buildings_geographic(buildings: DataFrame) -> DataFrame:
-    """Usable mapped buildings converted to EPSG:4326, ``b4_`` arrays."""
-    parsed = parse_layer(buildings.select("id", "geom"), 3857).filter(F.col("g").isNotNull())
+    """Mapped buildings converted to EPSG:4326, ``b4_`` arrays (NULL when unusable)."""
+    parsed = parse_layer(buildings.select("id", "geom"), 3857)
     parsed = parsed.withColumn("g4", P.to_geographic(F.col("g")))
     return prepare(parsed, "g4", "b4_").withColumnRenamed("id", "b4_id").drop("geom", "g", "g4")
 
 
+def usable_heights(hp: DataFrame) -> DataFrame:
+    return hp.filter(F.col("h_xmin").isNotNull())
+
+
 def boundaries(zp: DataFrame, name: str) -> DataFrame:
     """Prepared boundaries (any level) whose name equals ``name`` exactly."""
     return zp.filter((F.col("name") == name) & F.col("z_xmin").isNotNull())
@@ -79,14 +84,14 @@ def footprint_building_pairs(hp: DataFrame, bld: DataFrame) -> DataFrame:
 def flag_overlap(hp: DataFrame, bld: DataFrame) -> DataFrame:
     """``osm`` = the footprint meets at least one mapped building."""
     matched = footprint_building_pairs(hp, bld).select("h_id").distinct().withColumn("__m", F.lit(True))
-    return hp.select("h_id").join(matched, on="h_id", how="left").select(
+    return usable_heights(hp).select("h_id").join(matched, on="h_id", how="left").select(
         F.col("h_id").alias("ogc_fid"), F.col("__m").isNotNull().alias("osm")
     )
 
 
 def unmatched_footprints(hp: DataFrame, bld: DataFrame) -> DataFrame:
     matched = footprint_building_pairs(hp, bld).select("h_id")
-    return hp.join(matched, on="h_id", how="left_anti")
+    return usable_heights(hp).join(matched, on="h_id", how="left_anti")
 
 
 def transfer_height(buildings: DataFrame, b4: DataFrame, hp: DataFrame) -> DataFrame:

@@ -67,17 +67,19 @@ def eligible_roads(roads: DataFrame, preset: str = "default", keep_unnamed: bool
 
 
 def prepare_buildings(buildings: DataFrame) -> DataFrame:
-    """Usable footprints (EPSG:3857) with predicate arrays, area and centroid,
-    columns prefixed ``b_``."""
+    """Footprints (EPSG:3857) with predicate arrays, area and centroid,
+    columns prefixed ``b_``; unusable geometry leaves them NULL.
+
+    Rows are not filtered here: a filter on the parsed value would be pushed
+    below the parse and run it twice.  Joins skip NULL boxes by themselves."""
     parsed = parse_layer(buildings.select("id", "height", "geom"), 3857)
-    parsed = parsed.filter(F.col("g").isNotNull())
     df = prepare(parsed, "g", "b_", measures=True)
     return df.withColumnRenamed("id", "b_id").withColumnRenamed("height", "b_height").drop("geom", "g")
 
 
 def prepare_roads(roads: DataFrame) -> DataFrame:
-    """Usable road geometries (EPSG:3857), columns prefixed ``r_``."""
-    parsed = parse_layer(roads.select("id", "geom"), 3857).filter(F.col("g").isNotNull())
+    """Road geometries (EPSG:3857), columns prefixed ``r_``; NULL when unusable."""
+    parsed = parse_layer(roads.select("id", "geom"), 3857)
     return prepare(parsed, "g", "r_").withColumnRenamed("id", "r_id").drop("geom", "g")
 
 

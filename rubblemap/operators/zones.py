@@ -143,7 +143,7 @@ def zone_height_width(zp: DataFrame, floored: DataFrame) -> DataFrame:
     and avg_distance_floored."""
     segs = floored.filter(F.col("avg_height").isNotNull() & F.col("avg_distance_floored").isNotNull())
     segs = segs.withColumn("s_ratio", F.col("avg_height") / F.col("avg_distance_floored"))
-    parsed = parse_layer(segs.select(F.col("id").alias("s_id"), "s_ratio", "geom"), 3857).filter(F.col("g").isNotNull())
+    parsed = parse_layer(segs.select(F.col("id").alias("s_id"), "s_ratio", "geom"), 3857)
     seg_shapes = prepare(parsed, "g", "s_").drop("geom", "g")
     zones = neighbourhoods(zp)
     pairs = zone_feature_pairs(zones, seg_shapes, "s_", "s_id")

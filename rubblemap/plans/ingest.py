@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rubblemap.functions import projection as P
 from rubblemap.functions import wkt as W
 from rubblemap.operators.ids import assign_ids
 from rubblemap.operators.overlay import intersecting_pairs
@@ -21,7 +20,7 @@ from rubblemap.operators.roads import MERCATOR_CELL
 from rubblemap.plans.blockage import dataset_store, prepared_buildings
 from rubblemap.sources import footprints as FP
 from rubblemap.sources import places as PL
-from rubblemap.sources.layers import prepare, read_table
+from rubblemap.sources.layers import read_table
 from rubblemap.sources.tables import TableStore
 
 # Country whose files the footprint loader selects by default.
@@ -106,14 +105,9 @@ def stage_footprints(
     """Parse the lines of the selected files into EPSG:3857 footprint rows
     (url, line_no, area, geom WKT, predicate arrays) stored as ``name``;
     lines that do not parse go to ``{name}_quarantine`` with url and line_no."""
-    good, bad = FP.read_footprints(lines, FP.select_manifest(manifest, location))
-    store.replace(bad, f"{name}_quarantine")
-    merc = prepare(good.withColumn("g", P.to_mercator(F.col("g"))), "g", "f_", measures=True)
-    merc = merc.withColumns(
-        {"area": F.col("f_area"), "geom": W.geom_to_wkt(F.col("g")), "f_key": F.concat_ws("#", "url", "line_no")}
-    )
-    keep = ["url", "line_no", "area", "geom", "f_key"] + [c for c in merc.columns if c.startswith("f_") and c not in ("f_key", "f_area", "f_cx", "f_cy")]
-    return store.replace(merc.select(*keep), name)
+    staged = store.replace(FP.stage_rows(lines, FP.select_manifest(manifest, location)), name)
+    store.replace(FP.quarantined(staged), f"{name}_quarantine")
+    return FP.usable(staged)
 
 
 def flag_staged(staged: DataFrame, bld: DataFrame) -> DataFrame:

@@ -15,14 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rubblemap.functions import projection as P
-from rubblemap.functions import wkt as W
 from rubblemap.operators.ids import assign_ids
 from rubblemap.operators.overlay import intersecting_pairs
 from rubblemap.operators.roads import MERCATOR_CELL
 from rubblemap.sources import footprints as FP
 from rubblemap.sources import places as PL
-from rubblemap.sources.layers import prepare
 from rubblemap.sources.tables import TableStore, ensure_checkpoint_dir
 
 BATCH_ID_SPACE = 1 << 40
@@ -93,12 +90,9 @@ def run_footprints_stream(
     lines = reader.parquet(source)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        good, bad = FP.read_footprints(batch, selected)
-        bad.write.mode("overwrite").parquet(f"{store.path(target + '_quarantine')}/batch_id={int(batch_id)}")
-        merc = prepare(good.withColumn("g", P.to_mercator(F.col("g"))), "g", "f_", measures=True)
-        merc = merc.withColumns({"area": F.col("f_area"), "geom": W.geom_to_wkt(F.col("g")), "f_key": F.concat_ws("#", "url", "line_no")})
-        stage = f"{target}_stage_{int(batch_id)}"
-        staged = store.replace(merc.drop("g", "body", "f_cx", "f_cy", "fp_kind"), stage)
+        staged = store.replace(FP.stage_rows(batch, selected), f"{target}_stage_{int(batch_id)}")
+        FP.quarantined(staged).write.mode("overwrite").parquet(f"{store.path(target + '_quarantine')}/batch_id={int(batch_id)}")
+        staged = FP.usable(staged)
         hits = intersecting_pairs(staged, "f_", "f_key", buildings_prepared, "b_", "b_id", MERCATOR_CELL).select("f_key").distinct()
         flagged = staged.join(hits.withColumn("__hit", F.lit(True)), on="f_key", how="left").withColumn(
             "osm", F.coalesce(F.col("__hit"), F.lit(False))
