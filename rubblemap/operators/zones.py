@@ -138,13 +138,20 @@ def zone_area_ratio(zp: DataFrame, bld: DataFrame) -> DataFrame:
     )
 
 
-def zone_height_width(zp: DataFrame, floored: DataFrame) -> DataFrame:
-    """``floored``: segment rows with id, geom (WKT, EPSG:3857), avg_height
-    and avg_distance_floored."""
+def prepare_segments(floored: DataFrame) -> DataFrame:
+    """Segments with both means (rows of ``floor_road_distance``: id, geom
+    WKT in EPSG:3857, avg_height, avg_distance_floored), their height-to-
+    distance ratio ``s_ratio`` and ``s_`` predicate arrays.  Store the result
+    before joining, so the parse stays out of the join plan."""
     segs = floored.filter(F.col("avg_height").isNotNull() & F.col("avg_distance_floored").isNotNull())
     segs = segs.withColumn("s_ratio", F.col("avg_height") / F.col("avg_distance_floored"))
     parsed = parse_layer(segs.select(F.col("id").alias("s_id"), "s_ratio", "geom"), 3857)
-    seg_shapes = prepare(parsed, "g", "s_").drop("geom", "g")
+    return prepare(parsed, "g", "s_").drop("geom", "g")
+
+
+def zone_height_width(zp: DataFrame, seg_shapes: DataFrame) -> DataFrame:
+    """``seg_shapes`` from :func:`prepare_segments`: the unweighted mean of
+    the ratio over segments meeting each neighbourhood."""
     zones = neighbourhoods(zp)
     pairs = zone_feature_pairs(zones, seg_shapes, "s_", "s_id")
     means = pairs.join(seg_shapes.select("s_id", "s_ratio"), on="s_id").groupBy("fid").agg(
@@ -203,13 +210,13 @@ def score_roads() -> F.Column:
     return _score(ROAD_SCORE_WEIGHTS)
 
 
-def zone_metrics(zp: DataFrame, bld: DataFrame, floored: DataFrame, points: DataFrame) -> DataFrame:
+def zone_metrics(zp: DataFrame, bld: DataFrame, seg_shapes: DataFrame, points: DataFrame) -> DataFrame:
     """One row per boundary with every metric and both scores; metrics other
     than the densities and scores are NULL outside level 10."""
     parts = [
         zone_area(zp),
         zone_area_ratio(zp, bld),
-        zone_height_width(zp, floored),
+        zone_height_width(zp, seg_shapes),
         zone_point_density(zp, points),
         zone_point_count(zp, points),
         zone_building_count(zp, bld),
