@@ -9,6 +9,7 @@ job that is stopped part-way leaves either the old table or the new one.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -73,7 +74,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 class TableStore:
-    """Parquet tables addressed by name under ``root``."""
+    """Parquet tables addressed by name under ``root``.
+
+    Every replacement is written as a new version folder
+    ``<root>/<name>/v=<time>-<token>`` and readers take the newest version
+    whose write finished (it has a ``_SUCCESS`` marker).  Nothing is ever
+    deleted: a half-written version is simply not read, and a job that
+    rewrites a table it is reading never reads the folder it writes."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -82,41 +89,59 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _versions(self, name: str) -> list[str]:
+        p, fs = _hadoop_path(self.spark, self.path(name))
+        if not fs.exists(p):
+            return []
+        done = []
+        for st in fs.listStatus(p):
+            child = st.getPath()
+            if st.isDirectory() and child.getName().startswith("v=") and fs.exists(child.suffix("/_SUCCESS")):
+                done.append(child.getName())
+        return sorted(done)
+
+    def latest(self, name: str) -> str | None:
+        versions = self._versions(name)
+        return f"{self.path(name)}/{versions[-1]}" if versions else None
+
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-        """Store ``df`` as ``name``, replacing any earlier version completely,
-        and return the stored table."""
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))
-        if partition_by:
-            return self.read(name)
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+        return self.latest(name) is not None
+
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        where = self.latest(name)
+        if where is None:
+            raise FileNotFoundError(f"table {name!r} has no finished version under {self.root}")
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(where)
+
+    def _new_version(self, name: str) -> str:
+        return f"{self.path(name)}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Store ``df`` as the new version of ``name`` and return it as stored;
+        earlier versions are no longer read."""
+        where = self._new_version(name)
+        df.write.mode("errorifexists").parquet(where)
+        return self.spark.read.schema(df.schema).parquet(where)
 
     def rewrite(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace ``name`` with a frame computed from ``name`` itself: the
-        frame is checkpointed first so the write never reads what it deletes."""
-        return self.replace(cut_lineage(df), name)
+        """Replace ``name`` with a frame computed from ``name`` itself (safe,
+        since the new version goes to a folder of its own)."""
+        return self.replace(df, name)
 
     def create_if_missing(self, name: str, schema: T.StructType) -> None:
         if not self.exists(name):
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
+            self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self._new_version(name))
 
     def append(self, df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
-        """Append rows, creating the table with ``schema`` when missing.
-
-        Rows are cast to the target schema by column name; a write failure
-        raises instead of being skipped."""
+        """Append rows to the current version, creating the table with
+        ``schema`` when missing.  Rows are cast to the target schema by column
+        name; a write failure raises instead of being skipped."""
         self.create_if_missing(name, schema)
+        where = self.latest(name)
         conformed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        conformed.write.mode("append").parquet(self.path(name))
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        conformed.write.mode("append").parquet(where)
+        return self.spark.read.schema(schema).parquet(where)
 
     def unique_name(self, base: str) -> str:
         """A fresh table name, for runs that must start without a target."""

@@ -2,16 +2,19 @@
 
 New source files are picked up as they arrive and each micro-batch goes
 through the same filter, cleaning and parsing as the batch loaders.  Every
-batch is written to its own ``batch_id=<n>`` partition of the target with
-overwrite semantics, so when a query restarts from its checkpoint and
-replays the last uncommitted batch, the replay replaces that partition
-instead of adding rows twice.  Ids are ``batch_id * 2**40 + n`` with ``n``
+attempt at a batch is written to its own ``batch_id=<n>/attempt=<t>``
+folder and readers keep the newest attempt per batch, so when a query
+restarts from its checkpoint and replays the last uncommitted batch, the
+replay supersedes the earlier attempt instead of adding rows twice.  Ids are ``batch_id * 2**40 + n`` with ``n``
 numbered inside the batch, unique across batches without any shared
 counter.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +33,11 @@ def _batch_start(batch_id: int) -> int:
 
 
 def _write_batch(df: DataFrame, store: TableStore, target: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{store.path(target)}/batch_id={int(batch_id)}")
+    """Each attempt at a batch goes to its own folder; readers keep the
+    newest attempt per batch, so a replay after a restart replaces the
+    batch without deleting anything."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{store.path(target)}/batch_id={int(batch_id)}/attempt={attempt}")
 
 
 def _checkpoint(spark: SparkSession, store: TableStore, target: str) -> str:
@@ -91,7 +98,7 @@ def run_footprints_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         staged = store.replace(FP.stage_rows(batch, selected), f"{target}_stage_{int(batch_id)}")
-        FP.quarantined(staged).write.mode("overwrite").parquet(f"{store.path(target + '_quarantine')}/batch_id={int(batch_id)}")
+        _write_batch(FP.quarantined(staged), store, target + "_quarantine", batch_id)
         staged = FP.usable(staged)
         hits = intersecting_pairs(staged, "f_", "f_key", buildings_prepared, "b_", "b_id", MERCATOR_CELL).select("f_key").distinct()
         flagged = staged.join(hits.withColumn("__hit", F.lit(True)), on="f_key", how="left").withColumn(
@@ -106,5 +113,7 @@ def run_footprints_stream(
 
 
 def read_target(store: TableStore, target: str) -> DataFrame:
-    """The streamed target without its batch partition column."""
-    return store.read(target).drop("batch_id")
+    """The streamed target: the newest attempt of every batch."""
+    rows = store.spark.read.parquet(store.path(target))
+    newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(newest, on=["batch_id", "attempt"], how="left_semi").drop("batch_id", "attempt")
