@@ -3,7 +3,7 @@
 ``Window.orderBy(...)`` with no partitioning pulls every row into one task.
 Both helpers here split the work instead: rows are numbered inside many
 partitions in parallel, and only a table of per-partition counts (one row
-per partition, so its size is bounded by the partition count) is combined
+per bucket or partition, so its size is bounded by that count) is combined
 into offsets and broadcast back.
 """
 
@@ -26,30 +26,38 @@ def _offsets(counts: DataFrame, part: str, n: str) -> DataFrame:
 
 def assign_ids(
     df: DataFrame,
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     out: str = "new_id",
     start: int | Column = 0,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Add a dense, unique, never-NULL id ``start, start+1, ...``.
 
-    Rows are spread over ``buckets`` hash buckets of ``order_by``, numbered
-    within each bucket in ``order_by`` order, and shifted by the sizes of
-    the buckets before.  The same input gives the same ids as long as
-    ``order_by`` identifies rows (rows equal in all of it are
-    interchangeable)."""
-    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    b = df.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    counts = b.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = F.broadcast(_offsets(counts, "__bucket", "__n").select("__bucket", "__offset"))
-    local = Window.partitionBy("__bucket").orderBy(*keys)
+    Exact copies are first collapsed into one row with a count (combined
+    map-side, so a row repeated a billion times never gathers in one task),
+    the distinct rows are spread over ``buckets`` hash buckets of
+    ``order_by`` and numbered within each bucket, and every row then expands
+    back into its copies, each taking one id of its range.  The same input
+    gives the same ids: distinct rows are ordered by ``order_by`` and then by
+    every other column, and copies are interchangeable."""
+    cols = list(df.columns)
+    rest = [c for c in cols if c not in order_by]
+    order = [F.col(c) for c in order_by] + [F.col(c) for c in rest]
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    b = distinct.withColumn("__bucket", F.pmod(F.xxhash64(*[F.col(c) for c in order_by]), F.lit(buckets)).cast("int"))
+    counts = b.groupBy("__bucket").agg(F.sum("__n").alias("__total"))
+    offsets = F.broadcast(_offsets(counts, "__bucket", "__total").select("__bucket", "__offset"))
+    before = Window.partitionBy("__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    numbered = b.withColumn("__rn", F.row_number().over(local))
-    return (
-        numbered.join(offsets, on="__bucket", how="inner")
-        .withColumn(out, (start_col + F.col("__offset") + F.col("__rn") - 1).cast("long"))
-        .drop("__bucket", "__rn", "__offset")
+    numbered = (
+        b.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+        .join(offsets, on="__bucket", how="inner")
+        .withColumn("__first", (start_col + F.col("__offset") + F.col("__before")).cast("long"))
+    )
+    expanded = numbered.withColumn(
+        out, F.explode(F.sequence(F.col("__first"), F.col("__first") + F.col("__n") - 1))
     )
+    return expanded.select(*cols, out)
 
 
 def global_row_number(df: DataFrame, order_by: Sequence[Column], out: str = "rank", partitions: int | None = None) -> DataFrame:

@@ -22,10 +22,10 @@ from rubblemap.operators.ids import global_row_number
 from rubblemap.operators.spatial_join import box_pairs
 from rubblemap.sources.layers import parse_layer, prepare
 
-# Highway values excluded from blocking.  'default' is the list exactly as
-# the original analysis wrote it: its missing commas fuse four names into
-# one literal, so footways, cycleways, pedestrian ways and steps stay in.
-# 'intended' is the list that was evidently meant.
+# Highway values excluded from blocking.  'default' is the established list,
+# written without commas between four names, which fuses them into one
+# literal: footways, cycleways, pedestrian ways and steps stay in.
+# 'intended' excludes the four types separately.
 EXCLUDED_HIGHWAYS = {
     "default": ["cyclewayfootwaypedestriansteps", ""],
     "intended": ["cycleway", "footway", "pedestrian", "steps", ""],

@@ -41,9 +41,20 @@ def grid_level(xmin: Column, ymin: Column, xmax: Column, ymax: Column, cell_size
     return F.least(F.greatest(lvl, F.lit(0)), F.lit(MAX_LEVEL)).cast("int")
 
 
-def _levels_used(df: DataFrame, lvl_col: str) -> list[int]:
-    # Bounded: levels are clamped to [0, MAX_LEVEL].
-    return sorted(int(r[0]) for r in df.select(lvl_col).distinct().collect() if r[0] is not None)
+def _levels_used(left: DataFrame | None, right: DataFrame | None) -> tuple[list[int], list[int]]:
+    """Grid levels present on each side, from one small aggregate.  The
+    result is bounded: levels are clamped to [0, MAX_LEVEL]."""
+    parts = []
+    if left is not None:
+        parts.append(left.select(F.lit(0).alias("side"), F.col("_lv_l").alias("lvl")))
+    if right is not None:
+        parts.append(right.select(F.lit(1).alias("side"), F.col("_lv_r").alias("lvl")))
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    found: tuple[list[int], list[int]] = ([], [])
+    for r in both.distinct().collect():
+        if r["lvl"] is not None:
+            found[r["side"]].append(int(r["lvl"]))
+    return sorted(found[0]), sorted(found[1])
 
 
 def _explode_cells(df: DataFrame, box: Box, own: str, other_levels: Sequence[int], cell_size: float) -> DataFrame:
@@ -88,10 +99,10 @@ def box_pairs(
     right = right.filter(rb[0].isNotNull() & rb[1].isNotNull() & rb[2].isNotNull() & rb[3].isNotNull())
     left = left.withColumn("_lv_l", grid_level(*lb, cell_size, cells_per_side))
     right = right.withColumn("_lv_r", grid_level(*rb, cell_size, cells_per_side))
-    if left_levels is None:
-        left_levels = _levels_used(left, "_lv_l")
-    if right_levels is None:
-        right_levels = _levels_used(right, "_lv_r")
+    if left_levels is None or right_levels is None:
+        found_l, found_r = _levels_used(left if left_levels is None else None, right if right_levels is None else None)
+        left_levels = found_l if left_levels is None else left_levels
+        right_levels = found_r if right_levels is None else right_levels
     le = _explode_cells(left, left_box, "_lv_l", right_levels, cell_size)
     re = _explode_cells(right, right_box, "_lv_r", left_levels, cell_size)
     size = F.lit(float(cell_size)) * F.pow(F.lit(2.0), F.col("_lvl"))

@@ -1,7 +1,7 @@
 """Neighbourhood (zone) metrics and risk scores.
 
 Zones are administrative boundaries stored in EPSG:4326; level 10 is a
-neighbourhood.  Metrics follow the original analysis, units included:
+neighbourhood.  Metrics keep their established definitions, units included:
 
 * ``area``                 Mercator area / 1e6 (level 10 only)
 * ``pop_area``             population per *square degree* (all levels)

@@ -1,8 +1,8 @@
 """The road-blockage analysis as one staged job.
 
-Each stage is written as a table and read back, as the analysis has always
-kept a table per stage: later stages read compact Parquet instead of a long
-lineage, and a lost executor only costs the stage it was working on.
+Each stage is written as a table and read back: later stages read compact
+Parquet instead of a long lineage, and a lost executor only costs the stage
+it was working on.
 
 Order matters and is kept: segment means are taken from the road points
 *before* blocked lines are pruned, while zone counts and hexagons use the

@@ -133,7 +133,9 @@ def load_footprint_files(
     the target now holds completely."""
     staged = stage_footprints(lines, manifest, store, f"{target}_stage", location)
     flagged = flag_staged(staged, bld)
-    rows = assign_ids(flagged, ["url", "line_no", "geom"], out="id", start=_current_max_id(store, target) + 1)
+    rows = assign_ids(
+        flagged.select("url", "line_no", "osm", "area", "geom"), ["url", "line_no", "geom"], out="id", start=_current_max_id(store, target) + 1
+    )
     store.append(rows.select(*FOOTPRINT_COLUMNS), target, FOOTPRINT_SCHEMA)
     record_complete_files(store, target, lines, manifest, location)
     return store.read(target)

@@ -104,7 +104,9 @@ def run_footprints_stream(
         flagged = staged.join(hits.withColumn("__hit", F.lit(True)), on="f_key", how="left").withColumn(
             "osm", F.coalesce(F.col("__hit"), F.lit(False))
         )
-        rows = assign_ids(flagged, ["url", "line_no", "geom"], out="id", start=_batch_start(batch_id))
+        rows = assign_ids(
+            flagged.select("url", "line_no", "osm", "area", "geom"), ["url", "line_no", "geom"], out="id", start=_batch_start(batch_id)
+        )
         _write_batch(rows.select("id", "url", "line_no", "osm", "area", "geom"), store, target, batch_id)
 
     writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", _checkpoint(spark, store, target))
