@@ -37,6 +37,10 @@ ROAD_SCORE_WEIGHTS = {"points_area": 1.0, "building_height_width": 1000000.0}
 Z_COLS = ("fid", "name", "admin_level", "population")
 
 
+# Neighbourhood selection in plain SQL over an ``admin_areas`` table, used as a test.
+SELECT_ZONES_SQL = "SELECT fid, name, admin_level, population, geom FROM admin_areas WHERE admin_level = 10"
+
+
 def select_zones(admin: DataFrame, name: str | None = None, level: int | None = NEIGHBOURHOOD_LEVEL) -> DataFrame:
     """Boundaries by exact name and/or level (no trimming, no case folding)."""
     cond = F.lit(True)

@@ -10,7 +10,8 @@ import duckdb
 import pytest
 
 from rubblemap.operators.roads import ELIGIBLE_ROADS_SQL
-from rubblemap.plans import blockage, ingest
+from rubblemap.operators.zones import SELECT_ZONES_SQL
+from rubblemap.plans import blockage, ingest, zones
 from rubblemap.sources.footprints import SELECT_MANIFEST_SQL
 from rubblemap.sources.places import CLEAN_PLACES_SQL, FILTER_BBOX_SQL, PLACES_TO_POINTS_SQL, SCAN_PLACES_SQL
 
@@ -21,6 +22,7 @@ CASES = [
     ("places_to_points", PLACES_TO_POINTS_SQL, ingest.places_to_points_job),
     ("scan_places", SCAN_PLACES_SQL, ingest.scan_places_job),
     ("select_manifest", SELECT_MANIFEST_SQL, ingest.select_manifest_job),
+    ("select_zones", SELECT_ZONES_SQL, zones.select_zones_job),
 ]
 
 
@@ -34,7 +36,7 @@ def _norm(v):
 
 def _duck(folder: str, sql: str):
     con = duckdb.connect()
-    for name in ("roads", "places", "dataset_links"):
+    for name in ("roads", "places", "dataset_links", "admin_areas"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con.execute(sql).fetchall()
 
