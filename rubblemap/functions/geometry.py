@@ -220,8 +220,10 @@ def _min_vertex_edge(verts: Column, segs: Column) -> Column:
 def distance(a: dict, b: dict, meet: Column | None = None) -> Column:
     """Planar distance: 0 when the geometries intersect, otherwise the least
     vertex-to-edge distance in either direction.  ``a``/``b`` also need 'verts'."""
+    boxes_meet = (a["xmin"] <= b["xmax"]) & (b["xmin"] <= a["xmax"]) & (a["ymin"] <= b["ymax"]) & (b["ymin"] <= a["ymax"])
     if meet is None:
-        meet = intersects(a, b)
+        # Shapes whose boxes are apart cannot touch: skip the edge test.
+        meet = boxes_meet & intersects(a, b)
     apart = F.least(_min_vertex_edge(a["verts"], b["segs"]), _min_vertex_edge(b["verts"], a["segs"]))
     return F.when(meet, F.lit(0.0)).otherwise(apart)
 
