@@ -156,12 +156,16 @@ def prune_points_job(spark: SparkSession, data_dir: str, match: str = "coords")
 
 def road_blockage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole staged analysis on the stored layers; returns the surviving
-    road points.  Zone metrics and hexagons are written as well."""
+    road points.  Zone metrics and the planar hexagon summary are written
+    as well."""
     from rubblemap.plans.zones import zone_metrics_from
 
+    from rubblemap.operators import hexgrid as H
+
     store = dataset_store(spark, data_dir)
     b = _blockage(spark, data_dir)
     zone_metrics_from(read_table(spark, data_dir, "admin_areas"), b, store)
+    store.replace(H.hex_grid_outlines(H.hex_grid_summary(b.points_kept)), "hex_grid")
     return b.points_kept.select("building_id", "road_id", "x", "y", "height", "distance_to_road")
 
 
@@ -208,3 +212,14 @@ def table_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.point_ratio(_blockage(spark, data_dir).points_kept)
+
+
+def hex_grid_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surviving road points rolled up to the planar hexagon grid, with
+    cell outlines; written as ``hex_grid``, replacing an earlier version."""
+    from rubblemap.operators import hexgrid as H
+
+    store = dataset_store(spark, data_dir)
+    b = _blockage(spark, data_dir)
+    cells = H.hex_grid_outlines(H.hex_grid_summary(b.points_kept))
+    return store.replace(cells, "hex_grid")
