@@ -18,9 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEG_FIELDS = ("ax", "ay", "bx", "by")
-
-
 def _seg(a: Column, b: Column) -> Column:
     return F.struct(a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by"))
 

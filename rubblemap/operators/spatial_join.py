@@ -118,17 +118,3 @@ def box_pairs(
     pairs = le.join(re, on=["_lvl", "_cx", "_cy"], how="inner").filter(keep)
     return pairs.drop("_lvl", "_cx", "_cy", "_lv_l", "_lv_r")
 
-
-def left_with_matches(left: DataFrame, matches: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Left, semi or anti result from the matched pairs of a spatial join.
-
-    ``matches`` holds the left key columns plus any right-side columns;
-    joining it back by key keeps every unmatched left row exactly once.
-    """
-    if how == "left":
-        return left.join(matches, on=list(key), how="left")
-    if how in ("left_semi", "semi"):
-        return left.join(matches.select(*key), on=list(key), how="left_semi")
-    if how in ("left_anti", "anti"):
-        return left.join(matches.select(*key), on=list(key), how="left_anti")
-    raise ValueError(f"unsupported join type {how!r}")

@@ -16,8 +16,6 @@ from rubblemap.functions import wkt as W
 
 # Coordinate system of each stored layer.
 LAYER_SRID = {"buildings": 3857, "roads": 3857, "height_footprints": 4326, "admin_areas": 4326}
-# First column of each layer: its row id.
-LAYER_KEY = {"buildings": "id", "roads": "id", "height_footprints": "ogc_fid", "admin_areas": "fid"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
