@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rubblemap.functions import geometry as G
 from rubblemap.operators.ids import global_row_number
-from rubblemap.operators.spatial_join import box_pairs
+from rubblemap.operators.spatial_join import box_pairs, segment_pairs
 from rubblemap.sources.layers import parse_layer, prepare
 
 # Highway values excluded from blocking.  'default' is the established list,
@@ -152,7 +152,11 @@ def sight_lines(points: DataFrame, k: int = 2) -> DataFrame:
 
 def line_building_touches(lines: DataFrame, bld: DataFrame, cell_size: float = MERCATOR_CELL) -> DataFrame:
     """Every (sight line, building) pair where the closed segment meets the
-    footprint, the line's own building included."""
+    footprint, the line's own building included.
+
+    Lines are matched through the grid cells along their path, so a long
+    line from a very tall building meets only the buildings near it, not
+    every building in its bounding box."""
     ln = lines.select(
         F.col("building_id").alias("l_building_id"),
         F.col("road_id").alias("l_road_id"),
@@ -160,41 +164,40 @@ def line_building_touches(lines: DataFrame, bld: DataFrame, cell_size: float = M
         F.col("y0").alias("l_y0"),
         F.col("x1").alias("l_x1"),
         F.col("y1").alias("l_y1"),
-    ).withColumns(
-        {
-            "l_xmin": F.least("l_x0", "l_x1"),
-            "l_ymin": F.least("l_y0", "l_y1"),
-            "l_xmax": F.greatest("l_x0", "l_x1"),
-            "l_ymax": F.greatest("l_y0", "l_y1"),
-        }
     )
     b = bld.select("b_id", "b_segs", "b_poly", "b_xmin", "b_ymin", "b_xmax", "b_ymax")
-    pairs = box_pairs(
+    pairs = segment_pairs(
         ln,
         b,
-        left_box=("l_xmin", "l_ymin", "l_xmax", "l_ymax"),
+        segment=("l_x0", "l_y0", "l_x1", "l_y1"),
         right_box=("b_xmin", "b_ymin", "b_xmax", "b_ymax"),
         cell_size=cell_size,
     )
     seg = F.struct(
         F.col("l_x0").alias("ax"), F.col("l_y0").alias("ay"), F.col("l_x1").alias("bx"), F.col("l_y1").alias("by")
     )
+    lxmin, lxmax = F.least("l_x0", "l_x1"), F.greatest("l_x0", "l_x1")
+    lymin, lymax = F.least("l_y0", "l_y1"), F.greatest("l_y0", "l_y1")
     near = F.filter(
         F.col("b_segs"),
-        lambda e: (F.greatest(e["ax"], e["bx"]) >= F.col("l_xmin"))
-        & (F.least(e["ax"], e["bx"]) <= F.col("l_xmax"))
-        & (F.greatest(e["ay"], e["by"]) >= F.col("l_ymin"))
-        & (F.least(e["ay"], e["by"]) <= F.col("l_ymax")),
+        lambda e: (F.greatest(e["ax"], e["bx"]) >= lxmin)
+        & (F.least(e["ax"], e["bx"]) <= lxmax)
+        & (F.greatest(e["ay"], e["by"]) >= lymin)
+        & (F.least(e["ay"], e["by"]) <= lymax),
     )
     meets = F.exists(near, lambda t: G.seg_intersects(seg, t)) | (
         F.col("b_poly") & G.point_in_rings(F.col("l_x0"), F.col("l_y0"), F.col("b_segs"))
     )
-    return pairs.filter(meets).select(
-        F.col("l_building_id").alias("building_id"),
-        F.col("l_road_id").alias("road_id"),
-        F.col("b_id").alias("touched_id"),
-        F.col("l_x0").alias("x0"),
-        F.col("l_y0").alias("y0"),
+    return (
+        pairs.filter(meets)
+        .select(
+            F.col("l_building_id").alias("building_id"),
+            F.col("l_road_id").alias("road_id"),
+            F.col("b_id").alias("touched_id"),
+            F.col("l_x0").alias("x0"),
+            F.col("l_y0").alias("y0"),
+        )
+        .dropDuplicates(["building_id", "road_id", "touched_id"])
     )
 
 

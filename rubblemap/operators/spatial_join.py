@@ -118,3 +118,58 @@ def box_pairs(
     pairs = le.join(re, on=["_lvl", "_cx", "_cy"], how="inner").filter(keep)
     return pairs.drop("_lvl", "_cx", "_cy", "_lv_l", "_lv_r")
 
+
+
+def _path_cells(x0: Column, y0: Column, x1: Column, y1: Column, size: Column) -> Column:
+    """array<struct<cx, cy>> of grid cells a segment passes through: the
+    segment is cut into pieces no longer than half a cell and the cells of
+    each piece's (slightly widened) box are taken, so a long diagonal line
+    covers O(length / cell) cells instead of its whole bounding box."""
+    dx, dy = x1 - x0, y1 - y0
+    n = F.greatest(F.ceil(F.hypot(dx, dy) / (size / 2)), F.lit(1)).cast("int")
+    eps = size * F.lit(1e-9)
+
+    def piece(i: Column) -> Column:
+        ax = F.when(i == 0, x0).otherwise(x0 + dx * i / n)
+        ay = F.when(i == 0, y0).otherwise(y0 + dy * i / n)
+        bx = F.when(i == n - 1, x1).otherwise(x0 + dx * (i + 1) / n)
+        by = F.when(i == n - 1, y1).otherwise(y0 + dy * (i + 1) / n)
+        xs = F.sequence(F.floor((F.least(ax, bx) - eps) / size), F.floor((F.greatest(ax, bx) + eps) / size))
+        ys = F.sequence(F.floor((F.least(ay, by) - eps) / size), F.floor((F.greatest(ay, by) + eps) / size))
+        return F.flatten(F.transform(xs, lambda cx: F.transform(ys, lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), n - 1), piece)))
+
+
+def segment_pairs(
+    lines: DataFrame,
+    right: DataFrame,
+    *,
+    segment: tuple[str, str, str, str],
+    right_box: Box,
+    cell_size: float,
+    cells_per_side: int = 8,
+) -> DataFrame:
+    """Candidate (segment, feature) pairs where the feature's box meets the
+    cells along the segment and the two boxes overlap.
+
+    Features keep their own grid level; each segment emits the cells along
+    its path at every level the features use.  A pair can meet in several
+    cells, so callers de-duplicate after the exact test (on the few pairs
+    that pass it)."""
+    overlap = set(lines.columns) & set(right.columns)
+    if overlap:
+        raise ValueError(f"spatial join sides share column names: {sorted(overlap)}")
+    x0, y0, x1, y1 = (F.col(c) for c in segment)
+    rb = [F.col(c) for c in right_box]
+    lines = lines.filter(x0.isNotNull() & y0.isNotNull() & x1.isNotNull() & y1.isNotNull())
+    right = right.filter(rb[0].isNotNull() & rb[1].isNotNull() & rb[2].isNotNull() & rb[3].isNotNull())
+    right = right.withColumn("_lv_r", grid_level(*rb, cell_size, cells_per_side))
+    _, levels = _levels_used(None, right)
+    re = _explode_cells(right, right_box, "_lv_r", [], cell_size).drop("_lv_r")
+    le = lines.withColumn("_lvl", F.explode(F.array(*[F.lit(int(v)) for v in levels]) if levels else F.array().cast("array<int>")))
+    size = F.lit(float(cell_size)) * F.pow(F.lit(2.0), F.col("_lvl"))
+    le = le.withColumn("_c", F.explode(_path_cells(x0, y0, x1, y1, size)))
+    le = le.withColumn("_cx", F.col("_c.cx")).withColumn("_cy", F.col("_c.cy")).drop("_c")
+    keep = (F.least(x0, x1) <= rb[2]) & (rb[0] <= F.greatest(x0, x1)) & (F.least(y0, y1) <= rb[3]) & (rb[1] <= F.greatest(y0, y1))
+    return le.join(re, on=["_lvl", "_cx", "_cy"], how="inner").filter(keep).drop("_lvl", "_cx", "_cy")
