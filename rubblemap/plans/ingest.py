@@ -137,21 +137,27 @@ def load_footprint_files(
         flagged.select("url", "line_no", "osm", "area", "geom"), ["url", "line_no", "geom"], out="id", start=_current_max_id(store, target) + 1
     )
     store.append(rows.select(*FOOTPRINT_COLUMNS), target, FOOTPRINT_SCHEMA)
-    record_complete_files(store, target, lines, manifest, location)
+    expected = staged.groupBy("url").agg(F.count(F.lit(1)).alias("expected"))
+    record_complete_files(store, target, _selected_urls(manifest, location).join(expected, on="url", how="left"))
     return store.read(target)
 
 
+def _selected_urls(manifest: DataFrame, location: str) -> DataFrame:
+    return FP.select_manifest(manifest, location).select(F.col("Url").alias("url")).distinct()
+
+
 def expected_rows_per_file(lines: DataFrame, manifest: DataFrame, location: str) -> DataFrame:
-    """Rows a complete load holds per url: valid lines × manifest listings."""
+    """Rows a complete load holds per selected url: valid lines × manifest
+    listings (0 for a listed file without valid lines)."""
     good, _ = FP.read_footprints(lines, FP.select_manifest(manifest, location))
-    return good.groupBy("url").agg(F.count(F.lit(1)).alias("expected"))
+    counts = good.groupBy("url").agg(F.count(F.lit(1)).alias("expected"))
+    return _selected_urls(manifest, location).join(counts, on="url", how="left")
 
 
-def file_status(store: TableStore, target: str, lines: DataFrame, manifest: DataFrame, location: str) -> DataFrame:
+def file_status(store: TableStore, target: str, expected: DataFrame) -> DataFrame:
     """Per selected url: expected and present row counts and whether the
     target holds the file completely."""
-    selected = FP.select_manifest(manifest, location).select(F.col("Url").alias("url")).distinct()
-    status = selected.join(expected_rows_per_file(lines, manifest, location), on="url", how="left")
+    status = expected
     if store.exists(target):
         present = store.read(target).groupBy("url").agg(F.count(F.lit(1)).alias("present"))
         status = status.join(present, on="url", how="left")
@@ -163,8 +169,10 @@ def file_status(store: TableStore, target: str, lines: DataFrame, manifest: Data
     return status.withColumn("complete", F.col("expected") == F.col("present"))
 
 
-def record_complete_files(store: TableStore, target: str, lines: DataFrame, manifest: DataFrame, location: str) -> DataFrame:
-    return store.replace(file_status(store, target, lines, manifest, location), f"{target}_files")
+def record_complete_files(store: TableStore, target: str, expected: DataFrame) -> DataFrame:
+    """Write ``{target}_files``: per url, expected and present rows and
+    whether the file is complete in the target."""
+    return store.replace(file_status(store, target, expected), f"{target}_files")
 
 
 def resume_footprints(
@@ -173,12 +181,13 @@ def resume_footprints(
     """Finish a stopped load: files whose rows are all present stay as they
     are (ids kept), partly loaded files are replaced, missing files are
     appended."""
-    status = record_complete_files(store, target, lines, manifest, location)
+    expected = store.replace(expected_rows_per_file(lines, manifest, location), f"{target}_expected")
+    status = record_complete_files(store, target, expected)
     complete = status.filter("complete").select("url")
     store.rewrite(store.read(target).join(complete, on="url", how="left_semi"), target)
     todo_manifest = manifest.join(complete.select(F.col("url").alias("Url")), on="Url", how="left_anti")
     load_footprint_files(lines, todo_manifest, bld, store, target, location)
-    record_complete_files(store, target, lines, manifest, location)
+    record_complete_files(store, target, expected)
     return store.read(target)
 
 
