@@ -126,7 +126,7 @@ class SmallWorld:
             ids = np.hstack([held, added])
             sims = np.einsum("ij,ikj->ik", self.x[touched], self.x[ids])
             sims[ids == NONE] = -np.inf
-            ids, sims = _merge(ids, sims, LINKS + 1)
+            ids, sims = _merge(ids, sims, LINKS * 3 // 2)
             full = np.isfinite(sims[:, LINKS])
             links[touched] = ids[:, :LINKS]
             links[touched[full]] = self._choose(ids[full], sims[full])

@@ -45,11 +45,16 @@ def _shard_links(members: pa.Table, queries: pa.Table, least: float) -> pa.Table
         group = np.arange(len(ids))
         asked, q = queries["vec_id"].to_numpy(), _unit(matrix(queries["embedding"], width))
         reached = np.full(len(asked), -1)
+        sorter = np.argsort(ids)
+        place = sorter[np.searchsorted(ids, asked, sorter=sorter).clip(max=len(ids) - 1)]
+        inside = ids[place] == asked
         for start in range(0, len(asked), BATCH):
             found, sims = graph.search(q[start : start + BATCH])
             for k, (near, close) in enumerate(zip(found, sims >= least - SLACK), start):
                 near = near[close]
-                if close.all():
+                if inside[k]:
+                    near = np.union1d(near, place[k])
+                if inside[k] or close.all():
                     near = graph.around(q[k].astype(np.float32), near, least - SLACK)
                 near = near[x[near] @ q[k] >= least]
                 if len(near):
