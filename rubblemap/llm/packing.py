@@ -51,8 +51,11 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        found = []
+        for i in range(0, len(texts), 5000):
+            part = self.tokenizer.encode_batch_fast(texts[i : i + 5000], add_special_tokens=False)
+            found += [np.array(e.ids, "<u4").tobytes() for e in part]
+        return found
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
@@ -147,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, windows: tuple[int, ...] = W
     the piece's token ids as little-endian 32-bit integers, ``start`` how many ids
     of the document come before it, ``offset`` its place in the sequence.  Each
     task packs the rows it reads, so texts are not shuffled."""
-    small_batches(docs.sparkSession)
+    small_batches(docs.sparkSession, rows=200)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(tokenizer)

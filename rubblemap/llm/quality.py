@@ -34,19 +34,6 @@ _LETTER = np.array([65 <= c <= 90 or 97 <= c <= 122 or c >= 128 for c in range(2
 _MARK = np.isin(np.arange(256), list(_PUNCTUATION))
 
 
-class _Slots(dict):
-    """Word to feature number; forgets all when it has grown large."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        slot = self[word] = xxhash.xxh32_intdigest(word) >> (32 - BITS)
-        return slot
-
-
-_slots = _Slots()
-
-
 def features(text: str | None) -> np.ndarray:
     """Sorted feature numbers of a text: each distinct word, and how much of
     the text is upper case, punctuation or repetition, in steps."""
@@ -59,7 +46,8 @@ def features(text: str | None) -> np.ndarray:
     distinct.add(b"marks %d" % (40 * counts[_MARK].sum() // size))
     distinct.add(b"twice %d" % (20 * sum(map(eq, words, words[1:])) // max(1, len(words))))
     distinct.add(b"new %d of %d" % (10 * len(distinct) // (len(words) + 1), len(words).bit_length()))
-    return np.unique(np.fromiter(map(_slots.__getitem__, distinct), np.int32, len(distinct)))
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.uint32, len(distinct))
+    return np.unique(hashes >> (32 - BITS)).astype(np.int32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
