@@ -40,8 +40,8 @@ GEOM_TYPE = T.StructType(
 
 # A decimal number as WKT writes it, optionally with an exponent.
 _NUM = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
-# One vertex: two numbers separated by white space.
-_VERTEX = rf"^\s*{_NUM}\s+{_NUM}\s*$"
+# One vertex: x and y, and possibly z and m, which are not used.
+_VERTEX = rf"^\s*{_NUM}\s+{_NUM}(?:\s+{_NUM}){{0,2}}\s*$"
 # WKT keyword -> (base kind, is multi)
 _KINDS = {
     "POINT": ("point", False),
@@ -82,7 +82,7 @@ def parse_wkt_columns(df: DataFrame, text_col: str, srid: int, out: str = "geom"
     text = F.regexp_replace(F.col(t_raw), r"^(?i)SRID=[0-9]+;\s*", "")
     df = df.withColumn("__srid", srid_col).withColumn(t_raw, text)
     df = df.withColumn(kw, F.upper(F.regexp_extract(F.col(t_raw), r"^([A-Za-z]+)", 1)))
-    df = df.withColumn(body, F.regexp_replace(F.col(t_raw), r"^[A-Za-z]+\s*", ""))
+    df = df.withColumn(body, F.regexp_replace(F.col(t_raw), r"^[A-Za-z]+\s*(?:(?i:ZM|Z|M)(?=[\s(])\s*)?", ""))
     # Skeleton of brackets: every innermost (...) becomes R, so that the
     # nesting can be checked on a short string.
     skeleton = F.regexp_replace(F.col(body), r"[^(),]", "")
@@ -146,7 +146,7 @@ def parse_wkt_columns(df: DataFrame, text_col: str, srid: int, out: str = "geom"
         df = df.withColumn(
             problem,
             F.when(F.col(text_col).isNull(), F.lit("null"))
-            .when(F.upper(F.col(body)) == "EMPTY", F.lit("empty"))
+            .when(F.col(kw).isin(*_KINDS) & (F.upper(F.col(body)) == "EMPTY"), F.lit("empty"))
             .when(F.col(out).isNull(), F.lit("unparseable")),
         )
     return df.drop(*tmp, "__srid", "__parts", "__verts")

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from rubblemap.sources.tables import cut_lineage
 
-DEFAULT_BUCKETS = 256
-
 
 def _offsets(counts: DataFrame, part: str, n: str) -> DataFrame:
     w = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
@@ -29,17 +27,18 @@ def assign_ids(
     order_by: Sequence[str],
     out: str = "new_id",
     start: int | Column = 0,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add a dense, unique, never-NULL id ``start, start+1, ...``.
 
     Exact copies are first collapsed into one row with a count (combined
     map-side, so a row repeated a billion times never gathers in one task),
     the distinct rows are spread over ``buckets`` hash buckets of
-    ``order_by`` and numbered within each bucket, and every row then expands
+    ``order_by`` (by default 16 for each shuffle partition) and numbered within each bucket, and every row then expands
     back into its copies, each taking one id of its range.  The same input
     gives the same ids: distinct rows are ordered by ``order_by`` and then by
     every other column, and copies are interchangeable."""
+    buckets = buckets or 16 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = list(df.columns)
     rest = [c for c in cols if c not in order_by]
     order = [F.col(c) for c in order_by] + [F.col(c) for c in rest]
@@ -60,6 +59,15 @@ def assign_ids(
     return expanded.select(*cols, out)
 
 
+def number_rows(df: DataFrame, out: str = "id", start: int | Column = 0) -> DataFrame:
+    """Add a unique id from ``start`` on, with gaps between partitions.
+
+    Nothing is shuffled.  Ids follow the partitions, so write the result before
+    reading it more than once."""
+    first = start if isinstance(start, Column) else F.lit(int(start))
+    return df.withColumn(out, (first + F.monotonically_increasing_id()).cast("long"))
+
+
 def global_row_number(df: DataFrame, order_by: Sequence[Column], out: str = "rank", partitions: int | None = None) -> DataFrame:
     """1-based position of each row in ``order_by`` order over the whole frame.
 

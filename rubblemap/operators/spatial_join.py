@@ -11,7 +11,9 @@ nested loop.  This join turns overlap into an equi-join:
    side emits its cells at its own level and at every *coarser* level used
    by the other side (the set of levels is tiny: at most ``MAX_LEVEL + 1``
    integers, collected once).
-3. Both sides are hash-partitioned on (level, cell) by the equi-join.
+   Two features that are both lifted to a coarser level never meet there:
+   their pair belongs to a finer level.  A third key, ``_role``, sees to it.
+3. Both sides are hash-partitioned on (level, cell, role) by the equi-join.
 4. A pair is kept only in the cell holding the lower-left corner of the
    overlap of the two boxes (reference-point de-duplication), so no
    ``distinct`` and no second shuffle are needed.
@@ -72,6 +74,18 @@ def _explode_cells(df: DataFrame, box: Box, own: str, other_levels: Sequence[int
     return df.drop("_cs")
 
 
+def _with_roles(left: DataFrame, right: DataFrame, left_levels: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """Rows at their own level meet all rows of the other side, lifted rows only
+    those at their own level.  Left rows have role 0 at their own level and 1 when
+    lifted; right rows have role 0, and at their own level role 1 as well if
+    there are finer left rows that could be lifted to it."""
+    left = left.withColumn("_role", (F.col("_lvl") != F.col("_lv_l")).cast("int"))
+    finest = min(left_levels, default=MAX_LEVEL)
+    meets_lifted = (F.col("_lvl") == F.col("_lv_r")) & (F.col("_lvl") > finest)
+    roles = F.when(meets_lifted, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    return left, right.withColumn("_role", F.explode(roles))
+
+
 def box_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -105,6 +119,7 @@ def box_pairs(
         right_levels = found_r if right_levels is None else right_levels
     le = _explode_cells(left, left_box, "_lv_l", right_levels, cell_size)
     re = _explode_cells(right, right_box, "_lv_r", left_levels, cell_size)
+    le, re = _with_roles(le, re, left_levels)
     size = F.lit(float(cell_size)) * F.pow(F.lit(2.0), F.col("_lvl"))
     keep = (
         (lb[0] <= rb[2])
@@ -115,8 +130,8 @@ def box_pairs(
         & (F.floor(F.greatest(lb[0], rb[0]) / size) == F.col("_cx"))
         & (F.floor(F.greatest(lb[1], rb[1]) / size) == F.col("_cy"))
     )
-    pairs = le.join(re, on=["_lvl", "_cx", "_cy"], how="inner").filter(keep)
-    return pairs.drop("_lvl", "_cx", "_cy", "_lv_l", "_lv_r")
+    pairs = le.join(re, on=["_lvl", "_cx", "_cy", "_role"], how="inner").filter(keep)
+    return pairs.drop("_lvl", "_cx", "_cy", "_role", "_lv_l", "_lv_r")
 
 
 

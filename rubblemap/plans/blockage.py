@@ -12,6 +12,7 @@ points that survive pruning.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,11 @@ from rubblemap.sources.tables import TableStore, configure_session, table_root
 
 def dataset_store(spark: SparkSession, data_dir: str) -> TableStore:
     """The table store for results derived from the tables in ``data_dir``:
-    one folder per input folder under the session's table root."""
+    one folder per input path under the session's table root."""
     configure_session(spark)
-    tag = data_dir.rstrip("/").split("/")[-1] or "data"
-    tag = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in tag)
-    return TableStore(spark, f"{table_root(spark)}/{tag}")
+    path = data_dir.rstrip("/")
+    name = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in path.split("/")[-1] or "data")
+    return TableStore(spark, f"{table_root(spark)}/{name}-{sha256(path.encode()).hexdigest()[:12]}")
 
 
 @dataclass

@@ -107,7 +107,7 @@ def append_unmatched_job(spark: SparkSession, data_dir: str) -> DataFrame:
     buildings = ly.raw("buildings")
     unmatched = C.unmatched_footprints(ly.heights, ly.buildings)
     max_id = buildings.agg(F.max("id")).scalar()
-    out = C.append_unmatched(_base_with_area(buildings, ly.buildings), unmatched, max_id)
+    out = C.append_unmatched(_base_with_area(buildings, ly.buildings), unmatched, F.coalesce(max_id, F.lit(0)))
     return out.select("id", "source_id", "appended", "osm", "height", "area")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rubblemap.functions import wkt as W
-from rubblemap.operators.ids import assign_ids
+from rubblemap.operators.ids import assign_ids, number_rows
 from rubblemap.operators.overlay import intersecting_pairs
 from rubblemap.operators.roads import MERCATOR_CELL
 from rubblemap.plans.blockage import dataset_store, prepared_buildings
@@ -44,9 +44,10 @@ FOOTPRINT_COLUMNS = [f.name for f in FOOTPRINT_SCHEMA.fields]
 
 def load_places(places: DataFrame, start: int | F.Column = 0) -> DataFrame:
     """Box filter, cleaning, ids from ``start`` and the EPSG:4326 point.
-    One row per surviving input row; repeated rows stay."""
+    One row per surviving input row; repeated rows stay.  Ids are unique, not
+    dense; storing the result fixes them."""
     cleaned = PL.clean_places(PL.filter_bbox(places.select(*PL.PLACE_COLUMNS)))
-    with_ids = assign_ids(cleaned, PL.PLACE_COLUMNS, out="id", start=start)
+    with_ids = number_rows(cleaned, out="id", start=start)
     return with_ids.select("id", *PL.PLACE_COLUMNS, F.col("longitude").alias("x"), F.col("latitude").alias("y"))
 
 

@@ -72,7 +72,8 @@ def parse_features(lines: DataFrame, body: str = "body") -> DataFrame:
     )
     df = df.withColumn("__c", polys)
     well_formed = (
-        F.col("__c").isNotNull()
+        (F.col("__f.type") == "Feature")
+        & F.col("__c").isNotNull()
         & (F.size(F.col("__c")) > 0)
         & F.forall(
             F.col("__c"),

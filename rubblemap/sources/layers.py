@@ -24,13 +24,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame read from few files over all cores before costly
-    per-row work.  Large inputs already arrive in more splits than cores and
-    are left alone, so this never adds a shuffle at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Deal rows out evenly before costly per-row work: files may be few, and
+    large shapes often lie together in one of them."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def parse_layer(df: DataFrame, srid: int, text_col: str = "geom", out: str = "g", problem: str | None = None) -> DataFrame:
@@ -87,11 +83,11 @@ def set_layer_srid(parsed: DataFrame, srid: int, geom_col: str = "g") -> DataFra
     Rows that already carry another label make the job fail rather than be
     silently relabelled."""
     g = F.col(geom_col)
-    checked = F.when(
-        g.isNull() | g["srid"].isNull() | (g["srid"] == srid),
-        g,
-    ).otherwise(F.raise_error(F.concat(F.lit(f"mixed SRIDs: expected {srid}, found "), g["srid"].cast("string"))))
-    return parsed.withColumn(geom_col, checked.withField("srid", F.when(g.isNotNull(), F.lit(srid))))
+    fits = g.isNull() | g["srid"].isNull() | (g["srid"] == srid)
+    fail = F.raise_error(F.concat(F.lit(f"mixed SRIDs: expected {srid}, found "), g["srid"].cast("string")))
+    # A filter runs even if no column of the result is read.
+    checked = parsed.filter(F.when(fits, F.lit(True)).otherwise(fail.cast("boolean")))
+    return checked.withColumn(geom_col, F.when(g.isNotNull(), g.withField("srid", F.lit(srid))))
 
 
 def reproject_layer(parsed: DataFrame, srid: int, geom_col: str = "g", out: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from rubblemap.operators.overlay import intersecting_pairs
 from rubblemap.operators.roads import MERCATOR_CELL
 from rubblemap.sources import footprints as FP
 from rubblemap.sources import places as PL
-from rubblemap.sources.tables import TableStore, ensure_checkpoint_dir
+from rubblemap.sources.tables import TableStore
 
 BATCH_ID_SPACE = 1 << 40
 
@@ -40,14 +40,16 @@ def _write_batch(df: DataFrame, store: TableStore, target: str, batch_id: int) -
     df.write.mode("errorifexists").parquet(f"{store.path(target)}/batch_id={int(batch_id)}/attempt={attempt}")
 
 
-def _checkpoint(spark: SparkSession, store: TableStore, target: str) -> str:
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{store.root.strip('/').replace('/', '_')}_{target}"
+def _checkpoint(store: TableStore, target: str) -> str:
+    """The stream's progress lies beside its target, where a new application
+    finds it again."""
+    return f"{store.path(target)}_progress"
 
 
 def files_of(folder: str, table: str) -> str:
-    """A file-source pattern for a stored table, which may be a single file
-    or a folder of files named ``<table>*.parquet``."""
-    return f"{folder.rstrip('/')}/{table}*.parquet"
+    """A file-source pattern that matches the stored table ``<table>.parquet``
+    only, be it a single file or a folder of files."""
+    return f"{folder.rstrip('/')}/{table}[.]parquet"
 
 
 def places_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,7 +72,7 @@ def run_places_stream(
         _write_batch(rows, store, target, batch_id)
 
     writer = places_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(load).option(
-        "checkpointLocation", _checkpoint(spark, store, target)
+        "checkpointLocation", _checkpoint(store, target)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -109,7 +111,7 @@ def run_footprints_stream(
         )
         _write_batch(rows.select("id", "url", "line_no", "osm", "area", "geom"), store, target, batch_id)
 
-    writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", _checkpoint(spark, store, target))
+    writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", _checkpoint(store, target))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
