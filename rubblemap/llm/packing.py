@@ -49,6 +49,7 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(",.", self._encode([",", "."])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = []
@@ -66,8 +67,11 @@ class WordEncoder:
         if len(self.known) + len(new) > WORDS:
             self.known = {}
             new = set().union(*(words[1:] for words in split))
-        fresh = list(new)
+        # A mark after letters is a token of its own, so such words share one entry.
+        marked = [w for w in new if w[-1] in self.marks and w[:-1].isalpha()]
+        fresh = list((new.difference(marked) | {w[:-1] for w in marked}) - self.known.keys())
         self.known.update(zip(fresh, self._encode([" " + w for w in fresh])))
+        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked)
         heads = self._encode([words[0] for words in split])
         return [head + b"".join(map(self.known.__getitem__, words[1:])) for head, words in zip(heads, split)]
 
