@@ -9,7 +9,6 @@ shorter tiers that fit, and closed by a cut, so every window is full.
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from rubblemap.llm.frames import small_batches
@@ -29,56 +29,48 @@ WINDOWS = (512, 1024, 2048)
 END_ID = 1
 BLOCK_TOKENS = 1 << 21  # tokens that are packed together
 STEP_TOKENS = 1 << 15  # tokens of one step group
-WORDS = 1_000_000  # encoded words that a worker remembers
+# Where byte-level vocabularies split a text before they merge.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
     "window int, step_group long"
 )
 
-# A single space between two other characters always starts a new token.
-_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
-
-class WordEncoder:
+class TextEncoder:
     """Token ids of texts as little-endian 32-bit integers.
 
-    Words are encoded once and remembered; the ids are those that the tokenizer
-    gives for the whole text."""
+    ``path`` is a byte-level vocabulary whose ids follow the order of its merges.
+    The ids are those of its own tokenizer, which also takes over the few texts
+    with longer runs of white space than the faster one can split."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.marks = dict(zip(",.", self._encode([",", "."])))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = []
-        for i in range(0, len(texts), 5000):
-            part = self.tokenizer.encode_batch_fast(texts[i : i + 5000], add_special_tokens=False)
-            found += [np.array(e.ids, "<u4").tobytes() for e in part]
-        return found
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [t.split(" ") for t in texts]
-        new = set().union(*(words[1:] for words in split)) - self.known.keys()
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
-            split = [_SPACE.split(t) for t in texts]
-            new = set().union(*(words[1:] for words in split)) - self.known.keys()
-        if len(self.known) + len(new) > WORDS:
-            self.known = {}
-            new = set().union(*(words[1:] for words in split))
-        # A mark after letters is a token of its own, so such words share one entry.
-        marked = [w for w in new if w[-1] in self.marks and w[:-1].isalpha()]
-        fresh = list((new.difference(marked) | {w[:-1] for w in marked}) - self.known.keys())
-        self.known.update(zip(fresh, self._encode([" " + w for w in fresh])))
-        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked)
-        heads = self._encode([words[0] for words in split])
-        return [head + b"".join(map(self.known.__getitem__, words[1:])) for head, words in zip(heads, split)]
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        # The vocabulary writes bytes that do not print as characters from 256 on.
+        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = sorted(set(range(256)) - set(printed))
+        byte = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {bytes(map(byte.__getitem__, word)): i for word, i in vocabulary.items() if word not in special}
+        self.fast = Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.special = list(special)
+
+    def __call__(self, text: str) -> bytes:
+        try:
+            if any(s in text for s in self.special):
+                ids = self.fast.encode(text, allowed_special="all")
+            else:
+                ids = self.fast.encode_ordinary(text)
+        except ValueError:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def text_encoder(path: str) -> TextEncoder:
+    return TextEncoder(path)
 
 
 def _close(window: int, pool: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -157,7 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, windows: tuple[int, ...] = W
     small_batches(docs.sparkSession, rows=200)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer)
+        encode = text_encoder(tokenizer)
         base = TaskContext.get().partitionId() << 33
         next_sequence = next_group = base
         held: list[tuple[int, int, int]] = []
@@ -185,8 +177,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, windows: tuple[int, ...] = W
                 yield pa.record_batch(columns, names)
 
         for batch in batches:
-            ids = encode([t or "" for t in batch["text"].to_pylist()])
-            for doc_id, found in zip(batch["doc_id"].to_pylist(), ids):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                found = encode(text.as_py() or "")
                 texts[row] = (doc_id, found + END_ID.to_bytes(4, "little"))
                 held.append((len(found) // 4 + 1, row, 0))
                 tokens += len(found) // 4 + 1

@@ -37,6 +37,16 @@ def docs(spark):
     return spark.createDataFrame([*rows, rows[7], rows[7], (None, "no id", None, None)], DOCS)
 
 
+def test_token_ids_are_those_of_the_tokenizer():
+    path = packing.tokenizer_file()
+    tokenizer = Tokenizer.from_file(path)
+    encode = packing.TextEncoder(path)
+    marks = ["<|endoftext|>", "a<|endoftext|> b", "it's WE'LL  \u00a0\u3000x\r\n\t.\x00", " " * 400_000 + "x", "\n" * 400_000 + "x"]
+    letters = ["".join(f"a{chr(c)}1 {chr(c)}{chr(c)}. " for c in range(s, s + 512)) for s in range(0, 0xD800, 512)]
+    for text in [t or "" for t in TEXTS] + marks + letters:
+        assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing_keeps_every_token_once(spark, docs):
     path = packing.tokenizer_file()
     tokenizer = Tokenizer.from_file(path)
