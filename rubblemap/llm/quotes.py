@@ -66,16 +66,17 @@ def build_conversations(messages: DataFrame) -> DataFrame:
         .select("message_id", (-F.col("best.late")).alias("parent_id"), F.col("best.level").cast("long").alias("level"))
     )
     replies = stored(parsed.select("message_id").join(parents, "message_id", "left"))
-    # Each round doubles how far up a message looks.
-    tops = replies.select(
-        "message_id", F.coalesce("parent_id", "message_id").alias("top"), F.coalesce("level", F.lit(0)).alias("depth")
-    )
-    while True:
-        above = tops.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        tops = stored(tops.join(above, "top").select("message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "more"))
-        if tops.filter("more > 0").isEmpty():
-            break
-        tops = tops.drop("more")
+    # Each round doubles how far up a message looks, until it sees the first one.
+    tops = replies.filter("parent_id IS NULL").select("message_id", F.col("message_id").alias("top"), F.lit(0).cast("long").alias("depth"))
+    rising = replies.filter("parent_id IS NOT NULL").select("message_id", F.col("parent_id").alias("top"), F.col("level").alias("depth"))
+    while not rising.isEmpty():
+        above = tops.withColumn("first", F.lit(True)).unionByName(rising.withColumn("first", F.lit(False)))
+        above = above.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), "first")
+        risen = stored(
+            rising.join(above, "top").select("message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "first")
+        )
+        tops = tops.unionByName(risen.filter("first").drop("first"))
+        rising = risen.filter("NOT first").drop("first")
     return (
         tops.join(replies.select("message_id", "parent_id"), "message_id")
         .join(parsed.select("message_id", "text"), "message_id")

@@ -225,3 +225,9 @@ def test_conversations_follow_quotes(spark):
         (4, 0, 4, None, "Alone"),
         (5, 0, 5, None, ""),
     ]
+
+
+def test_long_reply_chains(spark):
+    messages = [(i, f"> note {i - 1}\nnote {i}" if i % 50 else f"note {i}") for i in range(120)]
+    rows = quotes.build_conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert [(r["conversation_id"], r["depth"], r["message_id"]) for r in rows] == [(i - i % 50, i % 50, i) for i in range(120)]
