@@ -143,6 +143,16 @@ def load_footprint_files(
     return store.read(target)
 
 
+def load_listed_footprints(
+    spark: SparkSession, manifest_csv: str, bld: DataFrame, store: TableStore, target: str, location: str = DEFAULT_LOCATION
+) -> DataFrame:
+    """Load the files that a manifest CSV lists for ``location`` into ``target``,
+    reading them from the paths it gives (see :func:`load_footprint_files`)."""
+    manifest = FP.read_manifest_csv(spark, manifest_csv)
+    lines = FP.read_listed_files(spark, FP.select_manifest(manifest, location))
+    return load_footprint_files(lines, manifest, bld, store, target, location)
+
+
 def _selected_urls(manifest: DataFrame, location: str) -> DataFrame:
     return FP.select_manifest(manifest, location).select(F.col("Url").alias("url")).distinct()
 

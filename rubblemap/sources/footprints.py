@@ -9,10 +9,12 @@ file and line number instead of failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rubblemap.sources.tables import qualified_path
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("Location", T.StringType()),
@@ -54,6 +56,31 @@ def select_manifest(manifest: DataFrame, location: str) -> DataFrame:
     return manifest.filter(F.col("Location") == location).select("Location", "QuadKey", "Url")
 
 
+def read_listed_files(spark: SparkSession, selected: DataFrame) -> DataFrame:
+    """(url, line_no, body) for every line of the files that ``selected`` (Url)
+    names, by any path that Spark can read; compressed files are unpacked.
+
+    Only these files are opened, each once however often it is listed, and a
+    missing one fails the read.  Lines are numbered from 1; empty ones count."""
+    urls = [r["Url"] for r in selected.select("Url").dropna().distinct().collect()]
+    if not urls:
+        return spark.createDataFrame([], "url string, line_no long, body string")
+    files = spark.createDataFrame([(u, qualified_path(spark, u)) for u in urls], "url string, file string")
+
+    def plain(path: F.Column) -> F.Column:
+        return F.regexp_replace(path, "^file:/+", "file:/")
+
+    lines = spark.read.text(urls).select(
+        F.col("value").alias("body"),
+        plain(F.col("_metadata.file_path")).alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    in_file = Window.partitionBy("file").orderBy("block", "place")
+    numbered = lines.withColumn("line_no", F.row_number().over(in_file).cast("long"))
+    return numbered.join(files.withColumn("file", plain(F.col("file"))), "file").select("url", "line_no", "body")
+
+
 def _ring(r: F.Column) -> F.Column:
     pts = F.transform(r, lambda p: F.struct(p[0].alias("x"), p[1].alias("y")))
     # An open ring (last position unlike the first) is closed by repeating the first.

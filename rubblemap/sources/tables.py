@@ -31,6 +31,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark names the files it reads."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.makeQualified(p).toUri().toString()
+
+
 def configure_session(spark: SparkSession) -> None:
     """Runtime settings the jobs rely on.
 
