@@ -119,11 +119,13 @@ def conflate_buildings(ly: Layers, city: str = DEFAULT_CITY) -> DataFrame:
     the append happen once however often the job runs."""
     bounds = C.boundaries(ly.zones, city)
     bld_pairs = C.clip_pairs_mercator(bounds, ly.buildings, "b_", "b_id")
-    base_ids = bld_pairs.select(F.col("b_id").alias("id")).distinct()
+    # Later joins start from the stored ids, so each layer is clipped once.
+    base_ids = ly.store.replace(bld_pairs.select(F.col("b_id").alias("id")).distinct(), "city_building_ids")
     base = ly.raw("buildings").join(base_ids, on="id", how="left_semi")
     base_bld = ly.buildings.join(base_ids.withColumnRenamed("id", "b_id"), on="b_id", how="left_semi")
     base_b4 = ly.buildings_geographic.join(base_ids.withColumnRenamed("id", "b4_id"), on="b4_id", how="left_semi")
     surveyed_ids = C.clip_heights(ly.heights, bounds).select(F.col("id").alias("h_id")).distinct()
+    surveyed_ids = ly.store.replace(surveyed_ids, "city_survey_ids")
     surveyed = ly.heights.join(surveyed_ids, on="h_id", how="left_semi")
     heights = C.transfer_height(base, base_b4, surveyed).select("id", F.col("height").alias("new_height"))
     base_rows = base.join(heights, on="id", how="left").select("id", F.col("new_height").alias("height"), "geom")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rubblemap.operators import roads as R
 from rubblemap.operators import zones as Z
-from rubblemap.plans.blockage import Blockage, _blockage, dataset_store, prepared_buildings
+from rubblemap.plans.blockage import Blockage, _blockage, dataset_store, prepared_buildings, road_segment_stats_job
 from rubblemap.sources.layers import read_table
 from rubblemap.sources.tables import TableStore
 
@@ -19,11 +19,11 @@ def zone_metrics_from(admin: DataFrame, b: Blockage, store: TableStore) -> DataF
     """All zone metrics from a finished blockage run, written back onto the
     boundary table by fid."""
     zp = prepared_zones(admin, store)
-    return store.replace(Z.zone_metrics(zp, b.buildings, prepared_segments(b, store), b.points_kept), "zone_metrics")
+    return store.replace(Z.zone_metrics(zp, b.buildings, prepared_segments(b.segment_stats, store), b.points_kept), "zone_metrics")
 
 
-def prepared_segments(b: Blockage, store: TableStore) -> DataFrame:
-    return store.replace(Z.prepare_segments(R.floor_road_distance(b.segment_stats)), "segments_prepared")
+def prepared_segments(stats: DataFrame, store: TableStore) -> DataFrame:
+    return store.replace(Z.prepare_segments(R.floor_road_distance(stats)), "segments_prepared")
 
 
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,8 @@ def zone_building_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_height_width_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _blockage(spark, data_dir)
-    return Z.zone_height_width(_zones(spark, data_dir), prepared_segments(b, dataset_store(spark, data_dir)))
+    stats = road_segment_stats_job(spark, data_dir)
+    return Z.zone_height_width(_zones(spark, data_dir), prepared_segments(stats, dataset_store(spark, data_dir)))
 
 
 def zone_point_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
