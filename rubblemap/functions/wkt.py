@@ -189,3 +189,9 @@ def n_vertices(g: Column) -> Column:
 
 def n_parts(g: Column) -> Column:
     return F.when(g.isNotNull(), F.size(g["parts"]))
+
+
+def vertices_digest(g: Column) -> Column:
+    """128 bits that agree for geometries with the same vertices in the same order."""
+    vertices = F.flatten(F.flatten(g["parts"]))
+    return F.when(g.isNotNull(), F.struct(F.xxhash64(vertices).alias("a"), F.xxhash64(F.lit(1), vertices).alias("b")))

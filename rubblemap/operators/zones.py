@@ -198,6 +198,22 @@ def zone_place_count(zp: DataFrame, places: DataFrame) -> DataFrame:
     return _count_per_zone(zones, zone_point_pairs(zones, places, "x", "y", "id", deg=True), "place_count")
 
 
+def zone_mapping_gaps(zp: DataFrame, footprints: DataFrame) -> DataFrame:
+    """Machine-detected footprints whose centroid lies in or on each
+    neighbourhood, and those of them that no mapped building overlaps.
+
+    ``footprints`` has same, f_cx, f_cy (EPSG:3857) and osm; rows that agree in
+    ``same`` are one footprint read several times and count once."""
+    zones = neighbourhoods(zp)
+    once = footprints.groupBy("same").agg(F.min("f_cx").alias("x"), F.min("f_cy").alias("y"), F.max("osm").alias("osm"))
+    counts = (
+        zone_point_pairs(zones, once, "x", "y", "osm")
+        .groupBy("fid")
+        .agg(F.count(F.lit(1)).alias("detected"), F.count_if(~F.col("osm")).alias("unmapped"))
+    )
+    return zones.select("fid").join(counts, on="fid", how="left").fillna(0, ["detected", "unmapped"])
+
+
 def _score(weights: dict[str, float]):
     total = None
     for c, w in weights.items():

@@ -153,6 +153,21 @@ def load_listed_footprints(
     return load_footprint_files(lines, manifest, bld, store, target, location)
 
 
+def footprint_file_report(
+    spark: SparkSession, manifest_csv: str, store: TableStore, target: str, location: str = DEFAULT_LOCATION
+) -> DataFrame:
+    """What each file gave to a load by :func:`load_listed_footprints` into a new
+    ``target``: how often the manifest lists it, its lines (blank ones too), and
+    how many of them were loaded and rejected."""
+    listed = FP.select_manifest(FP.read_manifest_csv(spark, manifest_csv), location)
+    listed = listed.groupBy(F.col("Url").alias("url")).agg(F.count(F.lit(1)).alias("listed"))
+    # A file that is listed several times was staged as often.
+    staged = store.read(f"{target}_stage").groupBy("url").agg(F.count(F.lit(1)).alias("all"), F.count("f_xmin").alias("good"))
+    found = listed.join(staged, on="url", how="left").fillna(0, ["all", "good"])
+    lines, loaded = (F.expr(f"{c} div listed") for c in ("all", "good"))
+    return found.select("url", "listed", lines.alias("lines"), loaded.alias("loaded"), (lines - loaded).alias("rejected"))
+
+
 def _selected_urls(manifest: DataFrame, location: str) -> DataFrame:
     return FP.select_manifest(manifest, location).select(F.col("Url").alias("url")).distinct()
 
@@ -237,3 +252,13 @@ def read_footprints_job(spark: SparkSession, data_dir: str, location: str = DEFA
         g["xmax"].alias("xmax"),
         g["ymax"].alias("ymax"),
     )
+
+
+def zone_mapping_gaps_job(spark: SparkSession, data_dir: str, location: str = DEFAULT_LOCATION) -> DataFrame:
+    """Where the map lacks buildings that aerial images show."""
+    from rubblemap.operators.zones import zone_mapping_gaps
+    from rubblemap.plans.zones import prepared_zones
+
+    store, lines, manifest, bld = _footprint_inputs(spark, data_dir)
+    flagged = flag_staged(stage_footprints(lines, manifest, store, "gaps_stage", location), bld)
+    return zone_mapping_gaps(prepared_zones(read_table(spark, data_dir, "admin_areas"), store), flagged)

@@ -154,8 +154,9 @@ def read_footprints(lines: DataFrame, selected: DataFrame) -> tuple[DataFrame, D
 
 def stage_rows(lines: DataFrame, selected: DataFrame) -> DataFrame:
     """Every line of the selected files, parsed once and converted to
-    EPSG:3857: url, line_no, area, geom (WKT), ``f_key`` and the predicate
-    arrays with prefix ``f_``.  Lines that are not valid features keep NULL
+    EPSG:3857: url, line_no, area, geom (WKT), ``f_key``, the centroid
+    ``f_cx``/``f_cy``, ``same`` (equal for equal source coordinates) and the
+    predicate arrays with prefix ``f_``.  Lines that are not valid features keep NULL
     geometry; split them off only after the rows are stored, since a filter
     on the parsed value would be pushed below the parse and run it twice."""
     from rubblemap.functions import projection as P
@@ -163,12 +164,14 @@ def stage_rows(lines: DataFrame, selected: DataFrame) -> DataFrame:
     from rubblemap.sources.layers import prepare
 
     parsed = parse_features(selected_lines(lines, selected))
+    source = W.vertices_digest(F.col("g"))
+    parsed = parsed.withColumn("same", source)
     merc = prepare(parsed.withColumn("g", P.to_mercator(F.col("g"))), "g", "f_", measures=True)
     merc = merc.withColumns(
         {"area": F.col("f_area"), "geom": W.geom_to_wkt(F.col("g")), "f_key": F.concat_ws("#", "url", "line_no")}
     )
     shape = [f"f_{k}" for k in ("segs", "firsts", "verts", "poly", "xmin", "ymin", "xmax", "ymax")]
-    return merc.select("url", "line_no", "area", "geom", "f_key", *shape)
+    return merc.select("url", "line_no", "area", "geom", "f_key", "f_cx", "f_cy", "same", *shape)
 
 
 def quarantined(staged: DataFrame) -> DataFrame:

@@ -4,6 +4,27 @@ Spark, pair by pair on the driver.  Only for small test tables."""
 from __future__ import annotations
 
 import math
+import re
+
+R = 6378137.0
+_PAIR = re.compile(r"(-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?)\s+(-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?)")
+
+
+def to_mercator(wkt):
+    def conv(m):
+        lon, lat = float(m.group(1)), float(m.group(2))
+        return f"{R * math.radians(lon)!r} {R * math.log(math.tan(math.pi / 4 + math.radians(lat) / 2))!r}"
+
+    return None if wkt is None else _PAIR.sub(conv, wkt)
+
+
+def to_geographic(wkt):
+    def conv(m):
+        x, y = float(m.group(1)), float(m.group(2))
+        return f"{math.degrees(x / R)!r} {math.degrees(2 * math.atan(math.exp(y / R)) - math.pi / 2)!r}"
+
+    return None if wkt is None else _PAIR.sub(conv, wkt)
+
 
 EXCLUDED_DEFAULT = {"cyclewayfootwaypedestriansteps", ""}
 
@@ -70,3 +91,34 @@ def candidates(j: Jts, buildings, roads):
             if d <= h:
                 out[(b["id"], rid)] = (d, rg.distance(c))
     return out
+
+
+def road_points(j: Jts, buildings, roads):
+    """{(building_id, road_id): (x, y, height, distance, cx, cy)} of the two roads nearest to each building."""
+    shapes = {r["id"]: j.read(r["geom"]) for r in roads}
+    heights = {b["id"]: b["height"] for b in buildings}
+    centres = {b["id"]: j.read(b["geom"]) for b in buildings}
+    by_building = {}
+    for (b, r), (d, near) in candidates(j, buildings, roads).items():
+        by_building.setdefault(b, []).append((near, r, d))
+    out = {}
+    for b, found in by_building.items():
+        c = centres[b].getCentroid()
+        for _, r, d in sorted(found)[:2]:
+            x, y = j.closest(shapes[r], c.getX(), c.getY())
+            out[b, r] = (x, y, heights[b], d, c.getX(), c.getY())
+    return out
+
+
+def blocked(j: Jts, points, buildings):
+    """Keys of the road points whose line to the building's centroid meets another building."""
+    shapes = [(b["id"], j.read(b["geom"])) for b in buildings]
+    shapes = [(i, g, _env(g)) for i, g in shapes if g is not None]
+    out = set()
+    for key, (x, y, _, _, cx, cy) in points.items():
+        line = j.read(f"LINESTRING ({x!r} {y!r}, {cx!r} {cy!r})")
+        x0, x1, y0, y1 = min(x, cx), max(x, cx), min(y, cy), max(y, cy)
+        near = (g for _, g, e in shapes if e[0] <= x1 and e[2] >= x0 and e[1] <= y1 and e[3] >= y0)
+        if sum(g.intersects(line) for g in near) > 1:
+            out.add(key)
+    return out

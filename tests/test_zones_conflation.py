@@ -4,33 +4,12 @@ from __future__ import annotations
 
 import math
 import os
-import re
 
 import pytest
 
 from rubblemap.plans import conflate, zones
 
-from .oracle import Jts
-
-R = 6378137.0
-_PAIR = re.compile(r"(-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?)\s+(-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?)")
-
-
-def to_mercator(wkt):
-    def conv(m):
-        lon, lat = float(m.group(1)), float(m.group(2))
-        return f"{R * math.radians(lon)!r} {R * math.log(math.tan(math.pi / 4 + math.radians(lat) / 2))!r}"
-
-    return None if wkt is None else _PAIR.sub(conv, wkt)
-
-
-def to_geographic(wkt):
-    def conv(m):
-        x, y = float(m.group(1)), float(m.group(2))
-        return f"{math.degrees(x / R)!r} {math.degrees(2 * math.atan(math.exp(y / R)) - math.pi / 2)!r}"
-
-    return None if wkt is None else _PAIR.sub(conv, wkt)
-
+from .oracle import Jts, to_geographic, to_mercator
 
 @pytest.fixture(scope="module")
 def folder():
