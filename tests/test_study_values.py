@@ -6,7 +6,7 @@ from statistics import fmean
 
 import pytest
 
-from rubblemap.plans import blockage, conflate, zones
+from rubblemap.plans import blockage, conflate, ingest, zones
 
 from .oracle import Jts, blocked, road_points, to_mercator
 
@@ -104,3 +104,28 @@ def test_city_layer(spark, odd_dir, layers):
     assert sorted(r["source_id"] for r in rows if r["appended"]) == sorted(new)
     assert len({r["id"] for r in rows}) == len(rows) == len(base) + len(new)
     assert all(r["id"] > max(base) for r in rows if r["appended"])
+
+
+def test_clipped_layers(spark, odd_dir, layers):
+    j = Jts(spark)
+    bounds = [z for z in layers["admin_areas"] if z["name"] == conflate.DEFAULT_CITY and j.read(z["geom"]) is not None]
+    for job, layer, key, place in (
+        (conflate.clip_roads_job, "roads", "id", to_mercator),
+        (conflate.clip_buildings_job, "buildings", "id", to_mercator),
+        (conflate.clip_heights_job, "height_footprints", "ogc_fid", str),
+    ):
+        shapes = [(r[key], j.read(r["geom"])) for r in layers[layer]]
+        areas = [(z["fid"], j.read(place(z["geom"]))) for z in bounds]
+        want = sorted((i, fid) for i, g in shapes for fid, z in areas if g is not None and z.intersects(g))
+        assert want and sorted((r["id"], r["fid"]) for r in job(spark, odd_dir).collect()) == want
+
+
+def test_places_per_zone(spark, odd_dir, layers):
+    j = Jts(spark)
+    places = [j.point(r["x"], r["y"]) for r in ingest.ingest_places_job(spark, odd_dir).collect()]
+    want = {}
+    for z in layers["admin_areas"]:
+        if z["admin_level"] == 10:
+            g = j.read(z["geom"])
+            want[z["fid"]] = sum(g is not None and g.intersects(p) for p in places)
+    assert {r["fid"]: r["place_count"] for r in ingest.zone_place_count_job(spark, odd_dir).collect()} == want
