@@ -210,5 +210,5 @@ def pack_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_kept_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the given documents in their order."""
-    return piece_digests(docs, tokenizer_file())
+    """Pack the given documents in their order, with their token ids."""
+    return pack_documents(docs, tokenizer_file())

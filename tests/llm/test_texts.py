@@ -74,6 +74,15 @@ def test_packing_keeps_every_token_once(spark, docs):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_packed_corpus_holds_the_token_ids(spark, docs):
+    tokenizer = Tokenizer.from_file(packing.tokenizer_file())
+    texts = {}
+    for r in packing.pack_kept_documents(spark, docs.filter("doc_id <> 7"), "").orderBy("doc_id", "start").collect():
+        texts[r["doc_id"]] = texts.get(r["doc_id"], b"") + r["ids"]
+    want = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(TEXTS) if i != 7}
+    assert {i: np.frombuffer(ids, "<u4").tolist() for i, ids in texts.items()} == want
+
+
 def _components(prints, most):
     group = list(range(len(prints)))
     for i, a in enumerate(prints):
