@@ -1,9 +1,10 @@
 """Secrets in texts: known shapes, and strings that look random.
 
 Known shapes are found by patterns.  Beyond them, every long unbroken string is
-measured by the Shannon entropy of a sliding window, with one limit for
-hexadecimal and one for base-64 characters.  Strings on the allow-list (plain
-words, numbers, UUIDs and the like) are not reported.
+measured by the Shannon entropy of a sliding window.  Random strings of few
+different characters reach less of it, so each class of characters has its own
+limit.  Strings on the allow-list (plain words, numbers, UUIDs and the like) are
+not reported.
 """
 
 from __future__ import annotations
@@ -34,9 +35,12 @@ KNOWN = (
     Kind("hex", r"[0-9a-f]{16,}"),
 )
 WINDOW = 20
+# Of random strings of 20 characters, 3 % (hexadecimal) or under 1 % stay below.
 RANDOM = (
     Kind("random_hex", r"[0-9A-Fa-f]{20,}", entropy=3.0),
-    Kind("random_base64", r"[A-Za-z0-9+/_=-]{20,}", entropy=3.9),
+    Kind("random_lower", r"[a-z0-9]{20,}", entropy=3.3),
+    Kind("random_upper", r"[A-Z0-9]{20,}", entropy=3.3),
+    Kind("random_base64", r"[A-Za-z0-9+/_=-]{20,}", entropy=3.6),
 )
 # Words and paths of words, numbers, UUIDs, alphabets in order.
 ALLOWED = (

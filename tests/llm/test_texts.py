@@ -146,6 +146,17 @@ def test_known_secrets_match_python_patterns(spark, docs):
     assert KEY not in masked[7] and masked[7].endswith("token: short") and masked[0] is None and masked[4] == TEXTS[4]
 
 
+def test_random_keys_of_every_class_are_found(spark):
+    # Made-up keys, drawn at random for the test.
+    random = np.random.default_rng(3)
+    digits, lower = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    classes = {"hex": "0123456789ABCDEF", "lower": digits + lower, "upper": digits + lower.upper(), "mixed": digits + lower + lower.upper()}
+    keys = [(f"{name} {n}", "".join(random.choice(list(letters), n))) for name, letters in classes.items() for n in (20, 32) for _ in range(500)]
+    texts = spark.createDataFrame([(k, f"the key is {key}, keep it") for k, key in keys], "class string, text string")
+    found = secrets.find_secrets(texts).groupBy("class").agg(F.avg((F.size("random_spans") > 0).cast("int")).alias("share")).collect()
+    assert len(found) == 8 and min(r["share"] for r in found) > 0.94
+
+
 def test_window_entropy_matches_direct_count(spark):
     words = ["", "aaaaaaaaaaaaaaaaaaaaaaaaa", "abcdefghijklmnopqrstuvwxyzabc", "aab1bbc0c" * 5, "short"]
     got = spark.createDataFrame([(w,) for w in words], "w string").select(secrets.peak_entropy(F.col("w"))).collect()
