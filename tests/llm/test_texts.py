@@ -206,6 +206,26 @@ def test_license_notices(spark, docs):
     assert text[rows[1]["start"] : rows[1]["end"]] == "Released under the MIT License"
 
 
+def test_licenses_are_told_apart():
+    templates = [(name, licenses._words(text)) for name, text in licenses.NOTICES]
+    notices = {
+        "Released under the BSD License.": "BSD",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License v3.": "GPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "Licensed under the Mozilla Public License, version 2.0": "MPL-2.0",
+    }
+    whole = {text: name for name, text in licenses.NOTICES if len(text) > 600}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-2.1"} < set(whole.values())
+    for text, name in (notices | whole).items():
+        found = licenses.find_notices(f"Some words before. {text} And some after.", templates)
+        assert [f[0] for f in found] == [name], text[:80]
+    affero = next(t for t, name in whole.items() if name == "GPL-3.0").replace("GNU GENERAL", "GNU AFFERO GENERAL", 1)
+    assert "GPL-3.0" not in [f[0] for f in licenses.find_notices(affero, templates) if f[2] - f[1] > 9999]
+
+
 def test_url_rules_and_list(spark):
     pages = spark.createDataFrame(
         [(1, "HTTP://Shop.Example.COM/a/b?q#f"), (2, "http://example.com/x"), (3, None), (4, "no url"), (5, "http://spam.test/p?x=1"), (5, "http://spam.test/p2"), (6, "http://notexample.com/a/")],
