@@ -33,8 +33,8 @@ PART = 1 << 20  # bytes of a long text that are hashed at a time
 BLOCK = 8192  # fingerprints under one key that are compared at a time
 
 
-def _word_lists(data: bytes) -> Iterator[list[bytes]]:
-    """The words of a text, part by part."""
+def word_lists(data: bytes) -> Iterator[list[bytes]]:
+    """The words of a UTF-8 text, part by part, so that few are held at a time."""
     start = 0
     while start < len(data):
         end = start + PART
@@ -51,7 +51,7 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     if more than half of the passages' hashes have it.  A shorter text is one
     passage; a text without words has the fingerprint 0."""
     ones, total, tail = np.zeros(64, np.int64), 0, []
-    for words in _word_lists((text or "").encode().lower()):
+    for words in word_lists((text or "").encode().lower()):
         tail += words
         if len(tail) < shingle:
             continue
