@@ -21,6 +21,7 @@ from rubblemap.functions import geometry as G
 from rubblemap.operators.ids import global_row_number
 from rubblemap.operators.spatial_join import box_pairs, segment_pairs
 from rubblemap.sources.layers import parse_layer, prepare
+from rubblemap.sources.tables import stored
 
 # Highway values excluded from blocking.  'default' is the established list,
 # written without commas between four names, which fuses them into one
@@ -34,6 +35,10 @@ EXCLUDED_HIGHWAYS = {
 TUNNEL_WORD = "tünel"
 # Grid cell for Mercator joins, in metres.
 MERCATOR_CELL = 128.0
+# Pairs of boxes that one task compares in a crowded grid cell.
+MOST_PAIRS = 100_000
+# How far from a building's centroid its nearest roads are looked for first.
+FIRST_RADIUS = 128.0
 
 # The default road filter in plain SQL, used to test eligible_roads.
 ELIGIBLE_ROADS_SQL = """
@@ -83,19 +88,42 @@ def prepare_roads(roads: DataFrame) -> DataFrame:
     return prepare(parsed, "g", "r_").withColumnRenamed("id", "r_id").drop("geom", "g")
 
 
+def _with_height(bld: DataFrame) -> DataFrame:
+    """Buildings that can reach a road: NULL, NaN, infinite or negative heights and
+    footprints without a centroid (zero area) match nothing."""
+    h = F.col("b_height")
+    return bld.filter(h.isNotNull() & ~F.isnan(h) & (h >= 0) & (h < float("inf")) & F.col("b_cx").isNotNull())
+
+
+def _facing_points(pairs: DataFrame) -> DataFrame:
+    """Pairs of a prepared building and road within its height, with both distances
+    and the road point nearest to the centroid (in ``__cp``)."""
+    distance = G.distance(G.shape_of("b_"), G.shape_of("r_"))
+    return pairs.withColumn("distance_to_road", distance).filter(F.col("distance_to_road") <= F.col("b_height")).select(
+        F.col("b_id").alias("building_id"),
+        F.col("r_id").alias("road_id"),
+        "distance_to_road",
+        F.col("__cp.d").alias("centroid_distance"),
+        F.col("__cp.x").alias("x"),
+        F.col("__cp.y").alias("y"),
+        F.col("b_height").alias("height"),
+        F.col("b_cx").alias("cx"),
+        F.col("b_cy").alias("cy"),
+    )
+
+
 def building_road_candidates(bld: DataFrame, rds: DataFrame, cell_size: float = MERCATOR_CELL) -> DataFrame:
     """Every (building, road) whose footprint-to-road distance is at most the
     building's height.
 
     ``bld`` / ``rds`` come from :func:`prepare_buildings` /
     :func:`prepare_roads`.  The building's box is grown by its height, so the
-    grid join finds each candidate; the exact distance then filters.  NULL,
-    NaN, infinite or negative heights and footprints without a centroid
-    (zero area) match nothing.
+    grid join finds each candidate; the exact distance then filters.  Around very
+    tall buildings many roads meet in one grid cell, so crowded cells are dealt
+    out to several tasks.
     """
     h = F.col("b_height")
-    b = bld.filter(h.isNotNull() & ~F.isnan(h) & (h >= 0) & (h < float("inf")) & F.col("b_cx").isNotNull())
-    b = b.withColumns(
+    b = _with_height(bld).withColumns(
         {
             "b_gxmin": F.col("b_xmin") - h,
             "b_gymin": F.col("b_ymin") - h,
@@ -109,21 +137,56 @@ def building_road_candidates(bld: DataFrame, rds: DataFrame, cell_size: float =
         left_box=("b_gxmin", "b_gymin", "b_gxmax", "b_gymax"),
         right_box=("r_xmin", "r_ymin", "r_xmax", "r_ymax"),
         cell_size=cell_size,
+        most_pairs=MOST_PAIRS,
     )
-    bs, rs = G.shape_of("b_"), G.shape_of("r_")
-    pairs = pairs.withColumn("distance_to_road", G.distance(bs, rs)).filter(F.col("distance_to_road") <= h)
-    pairs = pairs.withColumn("__cp", G.closest_point(F.col("r_segs"), F.col("b_cx"), F.col("b_cy")))
-    return pairs.select(
-        F.col("b_id").alias("building_id"),
-        F.col("r_id").alias("road_id"),
-        "distance_to_road",
-        F.col("__cp.d").alias("centroid_distance"),
-        F.col("__cp.x").alias("x"),
-        F.col("__cp.y").alias("y"),
-        F.col("b_height").alias("height"),
-        F.col("b_cx").alias("cx"),
-        F.col("b_cy").alias("cy"),
+    return _facing_points(pairs.withColumn("__cp", G.closest_point(F.col("r_segs"), F.col("b_cx"), F.col("b_cy"))))
+
+
+def roads_around(bld: DataFrame, rds: DataFrame, radius: float, cell_size: float = MERCATOR_CELL) -> DataFrame:
+    """The candidates of :func:`building_road_candidates` no farther than ``radius``
+    from the building's centroid.  ``bld`` has ``b_reach`` as well, how far from the
+    centroid a road within its height can be."""
+    away = F.least("b_reach", F.lit(radius))
+    b = bld.withColumns(
+        {
+            "b_gxmin": F.col("b_cx") - away,
+            "b_gymin": F.col("b_cy") - away,
+            "b_gxmax": F.col("b_cx") + away,
+            "b_gymax": F.col("b_cy") + away,
+        }
+    )
+    pairs = box_pairs(
+        b,
+        rds,
+        left_box=("b_gxmin", "b_gymin", "b_gxmax", "b_gymax"),
+        right_box=("r_xmin", "r_ymin", "r_xmax", "r_ymax"),
+        cell_size=cell_size,
     )
+    facing = pairs.withColumn("__cp", G.closest_point(F.col("r_segs"), F.col("b_cx"), F.col("b_cy")))
+    return _facing_points(facing.filter(F.col("__cp.d") <= radius))
+
+
+def search_nearest_roads(bld: DataFrame, rds: DataFrame, k: int = 2, radius: float = FIRST_RADIUS) -> DataFrame:
+    """What :func:`nearest_roads` gives for all candidates, without pairing tall
+    buildings with every road they could reach.
+
+    Roads are looked for around the centroid.  A building with ``k`` candidates there
+    is done, since all others are farther away; the rest look eight times as far,
+    until their height sets the limit."""
+    far = F.array_max(F.transform("b_verts", lambda p: F.hypot(p["x"] - F.col("b_cx"), p["y"] - F.col("b_cy"))))
+    # A little more than the height, since the sum of two distances is rounded.
+    waiting = _with_height(bld).withColumn("b_reach", (F.col("b_height") + far) * (1 + 1e-9))
+    found = None
+    while True:
+        near = stored(nearest_roads(roads_around(waiting, rds, radius), k))
+        full = near.filter(F.col("rank") == k).select(F.col("building_id").alias("b_id"))
+        waiting = stored(waiting.filter(F.col("b_reach") > radius).join(full, "b_id", "left_anti"))
+        again = waiting.select(F.col("b_id").alias("building_id"))
+        near = near.join(again, "building_id", "left_anti")
+        found = near if found is None else found.unionByName(near)
+        if waiting.isEmpty():
+            return found
+        radius *= 8
 
 
 def nearest_roads(candidates: DataFrame, k: int = 2) -> DataFrame:

@@ -31,6 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rubblemap.sources.tables import cut_lineage
+
 MAX_LEVEL = 30
 
 Box = tuple[str, str, str, str]
@@ -86,6 +88,19 @@ def _with_roles(left: DataFrame, right: DataFrame, left_levels: Sequence[int]) -
     return left, right.withColumn("_role", F.explode(roles))
 
 
+def _dealt_out(left: DataFrame, right: DataFrame, keys: Sequence[str], most: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``_deal``, so that no key joins many more than ``most`` pairs:
+    left rows of a crowded cell are dealt out evenly and meet a copy of its right rows each."""
+    sizes = left.groupBy(*keys).agg(F.count("*").alias("_l")).join(right.groupBy(*keys).agg(F.count("*").alias("_r")), list(keys))
+    deals = F.least(F.col("_l"), F.ceil(F.col("_l") * F.col("_r") / most)).cast("int")
+    crowded = cut_lineage(sizes.select(*keys, deals.alias("_deals")).filter("_deals > 1"))
+    last = F.coalesce("_deals", F.lit(1)) - 1
+    row = F.xxhash64(*(c for c, kind in left.dtypes if not kind.startswith("array")))
+    left = left.join(crowded, list(keys), "left").withColumn("_deal", F.pmod(row, last + 1).cast("int")).drop("_deals")
+    right = right.join(crowded, list(keys), "left").withColumn("_deal", F.explode(F.sequence(F.lit(0), last))).drop("_deals")
+    return left, right
+
+
 def box_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -96,6 +111,7 @@ def box_pairs(
     cells_per_side: int = 8,
     left_levels: Sequence[int] | None = None,
     right_levels: Sequence[int] | None = None,
+    most_pairs: int | None = None,
 ) -> DataFrame:
     """Every (left, right) pair whose boxes overlap, exactly once.
 
@@ -103,6 +119,9 @@ def box_pairs(
     take no part.  ``left_levels`` / ``right_levels`` may be given when the
     caller knows them (points are always level 0); otherwise they are
     computed with one small aggregate per side.
+
+    With ``most_pairs``, cells are counted first and those in which more pairs
+    would meet are dealt out to several tasks.
     """
     overlap = set(left.columns) & set(right.columns)
     if overlap:
@@ -130,8 +149,11 @@ def box_pairs(
         & (F.floor(F.greatest(lb[0], rb[0]) / size) == F.col("_cx"))
         & (F.floor(F.greatest(lb[1], rb[1]) / size) == F.col("_cy"))
     )
-    pairs = le.join(re, on=["_lvl", "_cx", "_cy", "_role"], how="inner").filter(keep)
-    return pairs.drop("_lvl", "_cx", "_cy", "_role", "_lv_l", "_lv_r")
+    keys = ["_lvl", "_cx", "_cy", "_role"]
+    if most_pairs is not None:
+        le, re = _dealt_out(le, re, keys, most_pairs)
+        keys.append("_deal")
+    return le.join(re, on=keys, how="inner").filter(keep).drop(*keys, "_lv_l", "_lv_r")
 
 
 

@@ -2,7 +2,8 @@
 
 Each stage is written as a table and read back: later stages read compact
 Parquet instead of a long lineage, and a lost executor only costs the stage
-it was working on.
+it was working on.  The costly stages are kept: another job of the same
+application reads them again as long as the input files have not changed.
 
 Order matters and is kept: segment means are taken from the road points
 *before* blocked lines are pruned, while zone counts and hexagons use the
@@ -49,11 +50,11 @@ def prepared_buildings(buildings: DataFrame, store: TableStore) -> DataFrame:
 
     Storing the prepared layer keeps the WKT parsing out of every later
     plan: joins start from a scan of typed arrays."""
-    return store.replace(R.prepare_buildings(buildings), "buildings_prepared")
+    return store.once("buildings_prepared", lambda: R.prepare_buildings(buildings), buildings)
 
 
 def prepared_roads(roads: DataFrame, store: TableStore, preset: str = "default") -> DataFrame:
-    return store.replace(R.prepare_roads(R.eligible_roads(roads, preset)), f"roads_prepared_{preset}")
+    return store.once(f"roads_prepared_{preset}", lambda: R.prepare_roads(R.eligible_roads(roads, preset)), roads)
 
 
 def run_points(
@@ -63,9 +64,8 @@ def run_points(
     (stored as ``name``)."""
     bld = prepared_buildings(buildings, store)
     rds = prepared_roads(roads, store, preset)
-    candidates = R.building_road_candidates(bld, rds)
-    points = store.replace(R.nearest_roads(candidates, k), name)
-    return bld, points
+    points = store.once("road_points_all", lambda: R.search_nearest_roads(bld, rds, k), buildings, roads, preset=preset, k=k)
+    return bld, points if name == "road_points_all" else store.replace(points, name)
 
 
 def road_blockage(
@@ -86,8 +86,9 @@ def road_blockage(
     bld, points = run_points(buildings, roads, store, preset, k, name="road_points_all")
     lines = store.replace(R.sight_lines(points, k), "sight_lines_all")
     stats = store.replace(R.road_segment_stats(roads, points), "road_segments")
-    touches = R.line_building_touches(lines, bld)
-    blocked = store.replace(R.blocked_lines(touches), "blocked_lines")
+    blocked = store.once(
+        "blocked_lines", lambda: R.blocked_lines(R.line_building_touches(lines, bld)), buildings, roads, preset=preset, k=k
+    )
     lines_kept = store.replace(R.prune_lines(lines, blocked), "sight_lines")
     points_kept = store.replace(R.prune_points(points, blocked, prune_match), "road_points")
     return Blockage(bld, points, lines, stats, blocked, lines_kept, points_kept)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rubblemap.operators import conflation as C
+from rubblemap.operators.duplicates import duplicate_groups
 from rubblemap.operators.ids import assign_ids
 from rubblemap.plans.blockage import dataset_store, prepared_buildings
 from rubblemap.plans.zones import prepared_zones
@@ -18,11 +19,11 @@ DEFAULT_CITY = "Ortakent"
 
 
 def prepared_heights(heights: DataFrame, store: TableStore) -> DataFrame:
-    return store.replace(C.prepare_heights(heights), "heights_prepared")
+    return store.once("heights_prepared", lambda: C.prepare_heights(heights), heights)
 
 
 def prepared_buildings_geographic(buildings: DataFrame, store: TableStore) -> DataFrame:
-    return store.replace(C.prepare_buildings_geographic(buildings), "buildings_prepared_4326")
+    return store.once("buildings_prepared_4326", lambda: C.prepare_buildings_geographic(buildings), buildings)
 
 
 class Layers:
@@ -140,6 +141,18 @@ def conflate_buildings_job(spark: SparkSession, data_dir: str, city: str = DEFAU
     return conflate_buildings(Layers(spark, data_dir), city)
 
 
+def merge_duplicate_buildings(buildings: DataFrame, store: TableStore, name: str = "buildings_merged") -> DataFrame:
+    """(id, keep_id) for every building: which one of its duplicates stays.  The
+    buildings that stay are stored as ``name``, as they were."""
+    groups = store.replace(duplicate_groups(prepared_buildings(buildings, store)), f"{name}_groups")
+    store.replace(buildings.join(groups.filter("id = keep_id").select("id"), "id", "left_semi"), name)
+    return groups
+
+
+def merge_duplicate_buildings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge_duplicate_buildings(read_table(spark, data_dir, "buildings"), dataset_store(spark, data_dir))
+
+
 def assign_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     b = read_table(spark, data_dir, "buildings").select(F.col("id").alias("source_id"))
     return assign_ids(b, ["source_id"], out="new_id")

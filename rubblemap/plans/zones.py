@@ -12,7 +12,7 @@ from rubblemap.sources.tables import TableStore
 
 
 def prepared_zones(admin: DataFrame, store: TableStore) -> DataFrame:
-    return store.replace(Z.prepare_zones(admin), "zones_prepared")
+    return store.once("zones_prepared", lambda: Z.prepare_zones(admin), admin)
 
 
 def zone_metrics_from(admin: DataFrame, b: Blockage, store: TableStore) -> DataFrame:

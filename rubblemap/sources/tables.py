@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the session's shared checkpoint folder and
+    return it as read from there.  Later steps start from this table, so a lost
+    executor costs them only the tasks it ran."""
+    where = f"{ensure_checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(where)
+    return df.sparkSession.read.schema(df.schema).parquet(where)
+
+
+class _Stage(NamedTuple):
+    sources: tuple[DataFrame, ...]
+    settings: dict
+    files: list[tuple]
+    where: str
+    schema: T.StructType
+
+
+# Stages that this process has stored, by application, root folder and table name.
+_STAGES: dict[tuple[str, str, str], list[_Stage]] = {}
+
+
+def file_state(df: DataFrame) -> list[tuple]:
+    """For each folder that ``df`` reads from: when it changed, its files and bytes."""
+    state = []
+    for folder in sorted({f.rsplit("/", 1)[0] for f in df.inputFiles()}):
+        p, fs = _hadoop_path(df.sparkSession, folder)
+        held = fs.getContentSummary(p)
+        state.append((folder, fs.getFileStatus(p).getModificationTime(), held.getFileCount(), held.getLength()))
+    return state
+
+
 class TableStore:
     """Parquet tables addressed by name under ``root``.
 
@@ -130,6 +162,22 @@ class TableStore:
         df.write.mode("errorifexists").parquet(where)
         return self.spark.read.schema(df.schema).parquet(where)
 
+    def once(self, name: str, make: Callable[[], DataFrame], *sources: DataFrame, **settings) -> DataFrame:
+        """``make()`` stored as ``name``, or what an earlier call stored.
+
+        That is read again if it came from the same query over the same files, unchanged
+        since, with equal ``settings``, in this Spark application.  ``make`` may depend
+        on nothing but ``sources`` and ``settings``."""
+        known = _STAGES.setdefault((self.spark.sparkContext.applicationId, self.root, name), [])
+        files = [state for df in sources for state in file_state(df)]
+        for stage in known:
+            same = stage.settings == settings and stage.files == files
+            if same and all(a.sameSemantics(b) for a, b in zip(stage.sources, sources)) and path_exists(self.spark, stage.where):
+                return self.spark.read.schema(stage.schema).parquet(stage.where)
+        table = self.replace(make(), name)
+        known.append(_Stage(sources, settings, files, self.latest(name), table.schema))
+        return table
+
     def rewrite(self, df: DataFrame, name: str) -> DataFrame:
         """Replace ``name`` with a frame computed from ``name`` itself (safe,
         since the new version goes to a folder of its own)."""
@@ -188,6 +236,7 @@ __all__ = [
     "cut_lineage",
     "ensure_checkpoint_dir",
     "replace_table",
+    "stored",
     "table_root",
     "write_back",
     "path_exists",
