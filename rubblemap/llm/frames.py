@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-
-from rubblemap.sources.tables import ensure_checkpoint_dir
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet to the session's shared checkpoint folder and
-    return it as read from there.  Later steps start from this table, so a lost
-    executor costs them only the tasks it ran."""
-    spark = df.sparkSession
-    where = f"{ensure_checkpoint_dir(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(where)
-    return spark.read.schema(df.schema).parquet(where)
+from rubblemap.sources.tables import stored
 
 
 def small_batches(spark: SparkSession, rows: int = 1000, mb: int = 16) -> None:
     """Bound what Spark hands to Python at a time, since one text can be long."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(mb << 20))
+
+
+__all__ = ["small_batches", "stored"]

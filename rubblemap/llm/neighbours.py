@@ -104,19 +104,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Both frames have vec_id and embedding; a vector with the query's own id is no
     candidate.  Vectors that are NULL, zero or hold NULL or non-finite components
-    take no part, nor do those of another length than most.  Ties go to the smaller vec_id.
-    A query with fewer than k codes within the radius is compared with all
-    vectors, so it gets k neighbours if there are so many."""
+    take no part.  Vectors of each length are searched among themselves.  Ties go to
+    the smaller vec_id.  A query with fewer than k codes within the radius is compared
+    with all vectors, so it gets k neighbours if there are so many."""
     spark = vectors.sparkSession
     small_batches(spark, rows=10_000)
-    schema = "query_id long, rank int, vec_id long, score double"
-    good = usable_vectors(vectors)
-    widths = good.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if widths is None:
-        return spark.createDataFrame([], schema)
-    width, total = widths["width"], widths["count"]
-    good = good.filter(F.size("embedding") == width)
-    asked = usable_vectors(queries).filter(F.size("embedding") == width)
+    good, asked = usable_vectors(vectors), usable_vectors(queries)
+    found = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for size in good.groupBy(F.size("embedding").alias("width")).count().orderBy("width").collect():
+        same = F.size("embedding") == size["width"]
+        found = found.unionByName(_nearest_of_length(good.filter(same), asked.filter(same), k, size["width"], size["count"]))
+    return found
+
+
+def _nearest_of_length(good: DataFrame, asked: DataFrame, k: int, width: int, total: int) -> DataFrame:
+    """:func:`nearest` for ``total`` usable vectors that all have ``width`` components."""
+    spark = good.sparkSession
     longest = good.agg(F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))).first()[0] ** 0.5
     sample = matrix(good.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toArrow()["embedding"], width)
     rotation = learn_rotations(_lifted(sample, longest))

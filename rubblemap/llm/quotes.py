@@ -1,34 +1,36 @@
 """Conversations from messages that quote each other.
 
 Lines that start with ``>`` quote; the number of marks is the level.  What a
-message quotes at one level is the own text of an earlier message, so the two
-are joined by a hash of that text.  The messages of a conversation are then put
-in the order of the replies, without the quotes.
+message quotes at one level are paragraphs of an earlier message's own text, so
+the two are joined by hashes of paragraphs.  A short text such as "Thanks" occurs
+in many conversations; there, what the quoted message itself quotes tells them
+apart, which is the next level of the reply.  The messages of a conversation are then
+put in the order of the replies, without the quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rubblemap.llm.frames import stored
 
 MARKS = r"^(?:\x20?>)+\x20?"
+SPANS = 64  # stretches of message ids in which a paragraph is looked for separately
 
 
-def _hash(text: Column) -> Column:
-    """Hash of a passage without regard to case, white space or line breaks."""
-    return F.xxhash64(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))))
-
-
-def _passage(lines: Column, level: Column) -> Column:
-    """The lines of one level, joined."""
-    return F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["text"]), "\n")
+def _passages(lines: Column, level: Column) -> Column:
+    """Hashes of the paragraphs of one level, without regard to case, white space
+    or line breaks.  Lines of other levels and empty ones end a paragraph."""
+    text = F.array_join(F.transform(lines, lambda x: F.when(x["level"] == level, x["text"]).otherwise("")), "\n")
+    parts = F.transform(F.split(text, r"\n\s*\n"), lambda p: F.lower(F.trim(F.regexp_replace(p, r"\s+", " "))))
+    return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
 def parse_quotes(messages: DataFrame) -> DataFrame:
-    """(message_id, text, quotes): the own text of each message, and the hash of
-    what it quotes at each level from 1."""
+    """(message_id, text, passages): the own text of each message, and the hashes of
+    the paragraphs at each level, its own being level 0.  ``below`` is a hash of all
+    paragraphs one level down."""
     marked = F.transform(
         F.split(F.coalesce("text", F.lit("")), r"\r?\n", -1),
         lambda line: F.struct(
@@ -37,35 +39,76 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
         ),
     )
     lines = messages.select("message_id", marked.alias("lines"))
-    levels = F.array_distinct(F.transform("lines", lambda x: x["level"]))
-    quotes = F.transform(
-        F.array_sort(F.filter(levels, lambda n: n > 0)),
-        lambda n: F.struct(n.alias("level"), _hash(_passage(F.col("lines"), n)).alias("hash")),
+    levels = F.array_union(F.array(F.lit(0)), F.transform("lines", lambda x: x["level"]))
+    hashed = F.transform(levels, lambda n: F.struct(n.alias("level"), _passages(F.col("lines"), n).alias("hashes")))
+
+    def with_below(all_levels: Column) -> Column:
+        def below(x: Column) -> Column:
+            down = F.filter(all_levels, lambda y: y["level"] == x["level"] + 1)
+            return F.xxhash64(F.array_sort(F.coalesce(F.get(down, F.lit(0))["hashes"], F.array().cast("array<long>"))))
+
+        return F.transform(all_levels, lambda x: F.struct(x["level"], x["hashes"], below(x).alias("below")))
+
+    own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["text"]), "\n")
+    return lines.select(
+        "message_id", F.trim(own).alias("text"), F.element_at(F.transform(F.array(hashed), with_below), 1).alias("passages")
     )
-    return lines.select("message_id", F.trim(_passage(F.col("lines"), F.lit(0))).alias("text"), quotes.alias("quotes"))
+
+
+def _last_before(asked: DataFrame, sources: DataFrame, limits: list[float]) -> DataFrame:
+    """``asked`` (key, message_id, others) with ``source_id``, the last message of
+    ``sources`` (key, message_id) that has the key and an earlier id.
+
+    Ids are cut into stretches at ``limits``, so that a frequent key is spread."""
+    span = F.lit(0)
+    for limit in limits:
+        span = span + (F.col("message_id") >= limit).cast("int")
+    asked, sources = asked.withColumn("span", span), sources.withColumn("span", span)
+    ends = sources.groupBy("key", "span").agg(F.max("message_id").alias("end"))
+    ends = ends.unionByName(asked.select("key", "span").distinct(), allowMissingColumns=True).groupBy("key", "span").agg(F.max("end").alias("end"))
+    earlier = Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("key", "span", F.max("end").over(earlier).alias("carried"))
+    within = Window.partitionBy("key", "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    both = asked.withColumn("own", F.lit(None).cast("long")).unionByName(
+        sources.withColumn("own", F.col("message_id")), allowMissingColumns=True
+    )
+    seen = both.withColumn("seen", F.max("own").over(within)).filter("own IS NULL")
+    return seen.join(carried, ["key", "span"]).withColumn("source_id", F.coalesce("seen", "carried")).filter("source_id IS NOT NULL")
+
+
+def find_parents(parsed: DataFrame) -> DataFrame:
+    """(message_id, parent_id, level) for the messages that quote an earlier one.
+
+    The lowest level that is found counts.  There, messages found together with what
+    they quote come first, then those that share most paragraphs, then the latest."""
+    found = parsed.select("message_id", F.explode("passages").alias("p")).select("message_id", "p.level", "p.below", F.explode("p.hashes").alias("hash"))
+    keys = F.explode(
+        F.array(
+            F.struct(F.lit(0).alias("loose"), F.xxhash64("hash", "below").alias("key")),
+            F.struct(F.lit(1).alias("loose"), F.col("hash").alias("key")),
+        )
+    )
+    keyed = stored(found.select("message_id", "level", keys.alias("k")).select("message_id", "level", "k.*"))
+    quotes = keyed.filter("level > 0").distinct()
+    limits = parsed.approxQuantile("message_id", [i / SPANS for i in range(1, SPANS)], 0.005)
+    linked = _last_before(quotes, keyed.filter("level = 0").select("key", "message_id").distinct(), sorted(set(limits)))
+    shared = linked.groupBy("message_id", "level", "loose", "source_id").agg(F.count("*").alias("n"))
+    rank = F.struct("level", "loose", (-F.col("n")).alias("fewer"), (-F.col("source_id")).alias("late"))
+    best = shared.groupBy("message_id").agg(F.min(rank).alias("best"))
+    return best.select("message_id", (-F.col("best.late")).alias("parent_id"), F.col("best.level").cast("long").alias("level"))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
     """(conversation_id, depth, message_id, parent_id, text), in this order.
 
     ``messages`` has message_id (long, growing with time) and text.  The parent is
-    the message quoted at the lowest level that is found; of messages with the same text
-    the earliest counts, and only earlier ones than the reply.  A message that
-    quotes nothing known starts a conversation and names it.  ``depth`` counts
-    replies from there.  A NULL text is empty, an empty text is no one's quote,
-    rows without an id are left out and those with the same id count once."""
-    known = messages.select("message_id", "text").filter("message_id IS NOT NULL").groupBy("message_id").agg(F.min("text").alias("text"))
-    parsed = stored(parse_quotes(known))
-    first = parsed.filter("text <> ''").groupBy(_hash(F.col("text")).alias("hash")).agg(F.min("message_id").alias("source_id"))
-    quoted = parsed.select("message_id", F.explode("quotes").alias("quote")).select("message_id", "quote.*")
-    parents = (
-        quoted.join(first, "hash")
-        .filter("source_id < message_id")
-        .groupBy("message_id")
-        .agg(F.min(F.struct("level", (-F.col("source_id")).alias("late"))).alias("best"))
-        .select("message_id", (-F.col("best.late")).alias("parent_id"), F.col("best.level").cast("long").alias("level"))
-    )
-    replies = stored(parsed.select("message_id").join(parents, "message_id", "left"))
+    the message quoted at the lowest level that is found, see :func:`find_parents`;
+    only earlier messages than the reply count.  A message that quotes nothing known
+    starts a conversation and names it.  ``depth`` counts replies from there.  A NULL
+    text is empty, an empty text is no one's quote and rows without an id are left
+    out.  Rows with the same id all stay and have one place in the conversation."""
+    parsed = stored(parse_quotes(messages.select("message_id", "text").filter("message_id IS NOT NULL")))
+    replies = stored(parsed.select("message_id").distinct().join(find_parents(parsed), "message_id", "left"))
     # Each round doubles how far up a message looks, until it sees the first one.
     tops = replies.filter("parent_id IS NULL").select("message_id", F.col("message_id").alias("top"), F.lit(0).cast("long").alias("depth"))
     rising = replies.filter("parent_id IS NOT NULL").select("message_id", F.col("parent_id").alias("top"), F.col("level").alias("depth"))

@@ -48,39 +48,35 @@ ALLOWED = (
     r"|(?i:0123456789|abcdefghij)|^[a-z]+([/_-][a-z0-9]{1,12})+$"
 )
 MARK = "[secret]"
+SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
+PART = 16  # spans that are listed together
 
 
-def peak_entropy(word: Column, window: int = WINDOW) -> Column:
+def peak_entropy(word: Column, window: int = WINDOW, enough: float = math.inf) -> Column:
     """Largest Shannon entropy, in bits per character, of ``window`` characters
     in a row of an ASCII string; 0 for shorter strings.
 
-    Counts and the sum of n * log2(n) follow the window: one character enters
-    and one leaves at each step."""
+    The sum of n * log2(n) over the counts follows the window: one character
+    leaves and one enters at each step, and only these two are counted.  Once a
+    window has ``enough`` entropy the rest is not measured."""
     codes = F.transform(F.split(word, ""), lambda c: F.ascii(c))
-    start = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("peak"), F.lit(0).alias("i")
-    )
-
-    def weight(n: Column) -> Column:
-        return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("peak"), F.lit(0).alias("i"))
+    # What one more character adds to the sum if it is there n times already.
+    weights = [n * math.log2(n) if n else 0.0 for n in range(window + 1)]
+    added = F.array(*(F.lit(b - a) for a, b in zip(weights, weights[1:])))
 
     def moved(codes: Column) -> Column:
         def step(state: Column, enters: Column) -> Column:
-            i, counts = state["i"] + 1, state["counts"]
-            leaves = F.when(i > window, F.get(codes, i - window - 1)).otherwise(-1)
-            more = F.get(counts, enters)
-            less = F.when(leaves >= 0, F.get(counts, leaves)).otherwise(0)
-            total = F.when(leaves == enters, state["sum"]).otherwise(
-                state["sum"] + weight(more + 1) - weight(more) + weight(less - 1) - weight(less)
-            )
-            return F.struct(
-                F.transform(counts, lambda n, c: n + (c == enters).cast("int") - (c == leaves).cast("int")).alias("counts"),
-                total.alias("sum"),
-                F.when(i >= window, F.greatest(state["peak"], math.log2(window) - total / window))
-                .otherwise(state["peak"])
-                .alias("peak"),
-                i.alias("i"),
-            )
+            i = state["i"] + 1
+            stay = F.slice(codes, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
+
+            def gain(code: Column) -> Column:
+                return F.get(added, F.size(stay) - F.size(F.array_remove(stay, code)))
+
+            total = state["sum"] + gain(enters) - F.when(i > window, gain(F.get(codes, i - window - 1))).otherwise(0.0)
+            reached = F.when(i >= window, F.greatest(state["peak"], math.log2(window) - total / window)).otherwise(state["peak"])
+            moved = F.struct(total.alias("sum"), reached.alias("peak"), i.alias("i"))
+            return F.when(state["peak"] >= enough, state).otherwise(moved)
 
         return F.aggregate(codes, start, step, lambda state: state["peak"])
 
@@ -94,18 +90,29 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
     value = F.regexp_extract_all(text, pattern, F.lit(kind.group)) if kind.group else found
     # Between the matches lie the gaps; both together give the positions.
     steps = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), found.alias("match"), value.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>").alias("spans"))
+    none = F.array().cast(SPANS)
+    start = F.struct(F.lit(0).alias("at"), none.alias("last"), F.array().cast(f"array<{SPANS}>").alias("full"))
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["gap"])
         end = begin + F.coalesce(F.length(part["match"]), F.lit(0))
         holds = part["match"].isNotNull() & (F.length(part["value"]) >= kind.least)
         if kind.entropy is not None:
-            holds = holds & ~part["value"].rlike(ALLOWED) & (peak_entropy(part["value"]) >= kind.entropy)
+            holds = holds & ~part["value"].rlike(ALLOWED) & (peak_entropy(part["value"], enough=kind.entropy) >= kind.entropy)
         span = F.struct(begin.alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(holds, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        # Arrays are copied when they grow, so long lists are kept in parts.
+        is_full = F.size(state["last"]) >= PART
+        return F.struct(
+            end.alias("at"),
+            F.when(holds, F.concat(F.when(is_full, none).otherwise(state["last"]), F.array(span)))
+            .when(is_full, none)
+            .otherwise(state["last"])
+            .alias("last"),
+            F.when(is_full, F.concat(state["full"], F.array(state["last"]))).otherwise(state["full"]).alias("full"),
+        )
 
-    return F.when(text.rlike(kind.pattern), F.aggregate(steps, start, step, lambda state: state["spans"])).otherwise(start["spans"])
+    found = F.aggregate(steps, start, step, lambda state: F.concat(F.flatten(state["full"]), state["last"]))
+    return F.when(text.rlike(kind.pattern), found).otherwise(none)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rubblemap.llm.components import connected_components
 from rubblemap.llm.frames import small_batches, stored
+from rubblemap.operators.components import connected_components
 from rubblemap.sources.layers import read_table
 
 SEED = 42
@@ -147,24 +147,33 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return groups.select(F.explode(linked("group")).alias("link")).select("link.a", "link.b").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for each row of ``docs`` (doc_id, text).
-
-    Documents link if their fingerprints differ in at most ``max_bits`` bits;
-    component_id is the smallest doc_id that links lead to, the own one
-    included.  Documents without words share the fingerprint 0.  A NULL doc_id
-    names no component, but the row stays."""
+def _prints_and_groups(docs: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, version, fp) for each row of ``docs`` (doc_id, text), with a hash of
+    the text and its fingerprint; and (fp, first, group) for each fingerprint, with the
+    smallest doc_id and version and a fingerprint that names its group."""
     small_batches(docs.sparkSession)
 
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
-    prints = stored(docs.select("doc_id", hashed("text").alias("fp")))
-    first = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("version"), hashed("text").alias("fp")))
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "version"))
+    first = stored(prints.groupBy("fp").agg(F.min(named).alias("first")))
     groups = connected_components(link_fingerprints(first.select("fp"), max_bits))
-    placed = first.join(groups, first.fp == groups.node, "left").select("fp", "first", F.coalesce("component", "fp").alias("group"))
-    named = placed.groupBy("group").agg(F.min("first").alias("component_id"))
+    placed = first.join(groups, first.fp == groups.node, "left")
+    return prints, placed.select("fp", "first", F.coalesce("component", "fp").alias("group"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for each row of ``docs`` (doc_id, text).
+
+    Documents link if their fingerprints differ in at most ``max_bits`` bits;
+    component_id is the smallest doc_id that links lead to, the own one
+    included.  Documents without words share the fingerprint 0.  A NULL doc_id
+    names no component, but the row stays."""
+    prints, placed = _prints_and_groups(docs, shingle, max_bits)
+    named = placed.groupBy("group").agg(F.min("first.doc_id").alias("component_id"))
     places = placed.join(named, "group").select("fp", "component_id")
     return prints.join(places, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -176,11 +185,12 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without their near duplicates: of each group the one with the
-    smallest doc_id stays, once.  Rows without a doc_id stay."""
-    found = near_duplicates(docs)
-    gone = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("__key")).distinct()
-    named = docs.withColumn("__key", F.coalesce("doc_id", F.xxhash64("text")))
-    once = named.join(gone, "__key", "left_anti").withColumn(
-        "__copy", F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
-    )
-    return once.filter("__copy = 1 OR doc_id IS NULL").drop("__key", "__copy")
+    smallest doc_id stays, once.  Rows without a doc_id stay, and so do different
+    documents that share one."""
+    _, placed = _prints_and_groups(docs, 3, MAX_BITS)
+    first = placed.groupBy("group").agg(F.min("first").alias("first"))
+    kept = first.select(F.col("first.doc_id").alias("__id"), F.col("first.version").alias("__version"))
+    keyed = docs.withColumns({"__id": F.col("doc_id"), "__version": F.xxhash64("text")})
+    copy = F.row_number().over(Window.partitionBy("__id", "__version").orderBy("__id"))
+    once = keyed.filter("__id IS NOT NULL").join(kept, ["__id", "__version"], "left_semi").withColumn("__copy", copy).filter("__copy = 1")
+    return once.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))

@@ -1,8 +1,8 @@
 """Judging URLs by rules and by a list of canonical URLs.
 
 Listed entries are put into a blocked Bloom filter, one 64-bit word per block,
-which is small enough to send to every task.  Only what passes it is joined to
-the exact entries, so nothing is judged by a false positive.
+which grows with the list.  Only what passes it is joined to the exact entries, so
+nothing is judged by a false positive.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS_PER_ENTRY = 12
-MOST_BLOCKS = 1 << 17  # the filter takes a few MB at most; longer lists only pass more on
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -37,7 +36,7 @@ def _bits(key: Column) -> Column:
 def bloom_filter(entries: DataFrame) -> tuple[DataFrame, int]:
     """(block, word) rows of the filter over ``entries`` (key: long), and the
     number of blocks."""
-    blocks = min(MOST_BLOCKS, entries.count() * BITS_PER_ENTRY // 64 + 1)
+    blocks = entries.count() * BITS_PER_ENTRY // 64 + 1
     hashed = entries.select(F.pmod("key", F.lit(blocks)).alias("block"), _bits(F.col("key")).alias("bits"))
     return hashed.groupBy("block").agg(F.bit_or("bits").alias("word")), blocks
 
@@ -79,7 +78,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFra
     words, blocks = bloom_filter(entries.select(F.xxhash64("by_rule", "h", "p").alias("key")))
     possible = (
         asked.withColumn("block", F.pmod("key", F.lit(blocks)))
-        .join(F.broadcast(words), "block")
+        .join(words, "block")
         .filter(F.col("word").bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key")))
         .select("host", "path", "by_rule", "h", "p")
     )

@@ -108,7 +108,7 @@ def test_dense_groups_in_small_blocks_lose_no_link(spark, monkeypatch):
     random = np.random.default_rng(2)
     prints = sorted({5 ^ (1 << int(i)) ^ (1 << int(j)) for i, j in random.integers(0, 60, (150, 2))} | {1 << 61 | 0xFFFFF})
     links = simhash.link_fingerprints(spark.createDataFrame([(p,) for p in prints], "fp long"))
-    from rubblemap.llm.components import connected_components
+    from rubblemap.operators.components import connected_components
 
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     want = _components(prints, 3)
@@ -124,6 +124,13 @@ def test_near_duplicates_of_odd_texts(spark, docs):
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(["0", *map(str, range(3, 10)), "None"])
 
 
+def test_different_documents_with_one_id_stay(spark):
+    rows = [(1, "a b c d e f g"), (1, "quite another text than that"), (2, "A b c d e f g"), (1, "a b c d e f g")]
+    kept = simhash.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == sorted(rows[:2])
+    assert simhash.keep_one_of_each(spark, kept.limit(0), "").count() == 0
+
+
 def test_long_texts_are_hashed_in_parts(monkeypatch):
     text = " ".join(f"w{i % 97}" for i in range(2000))
     whole = simhash.fingerprint(text)
@@ -167,6 +174,8 @@ def test_window_entropy_matches_direct_count(spark):
 
     want = [max([entropy(w[i : i + 20]) for i in range(len(w) - 19)], default=0) for w in words]
     assert [r[0] for r in got] == pytest.approx(want, abs=1e-9)
+    least = spark.createDataFrame([(w,) for w in words], "w string").select(secrets.peak_entropy(F.col("w"), enough=2.0)).collect()
+    assert [r[0] >= 2.0 for r in least] == [w >= 2.0 for w in want]
 
 
 def test_mixing_reaches_its_weights(spark, docs):
@@ -262,11 +271,42 @@ def test_conversations_follow_quotes(spark):
         (1, 1, 2, 1, "Yes"),
         (1, 2, 3, 2, "Good"),
         (1, 2, 6, 1, "Late"),
+        (1, 2, 6, 1, "Late"),
         (4, 0, 4, None, "Alone"),
         (5, 0, 5, None, ""),
     ]
 
 
+def test_short_messages_stay_in_their_conversations(spark):
+    n = 50
+    messages = [(i, f"Question {i} about the plan") for i in range(n)]
+    messages += [(100 + i, f"> Question {i} about the plan\nThanks") for i in range(n)]
+    messages += [(200 + i, f">> Question {i} about the plan\n> Thanks\nWelcome") for i in reversed(range(n))]
+    messages += [(300, "Alone"), (301, "> Alone\nThanks"), (302, "> Thanks\nSure")]
+    rows = quotes.build_conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    parents = {r["message_id"]: r["parent_id"] for r in rows}
+    assert parents == {i: None for i in range(n)} | {k + i: k + i - 100 for i in range(n) for k in (100, 200)} | {300: None, 301: 300, 302: 301}
+
+
+def test_parts_of_messages_are_found(spark):
+    messages = [
+        (1, "The first paragraph\nof two lines.\n\nThe second one."),
+        (2, "The second one, almost."),
+        (3, "> The second one.\nI agree."),
+        (4, "> The first paragraph of\n> two lines.\nNo.\n> The second one.\nYes.\n> The second one, almost."),
+        (5, "Other words"),
+        (5, "> The second one.\nWith the same id"),
+    ]
+    rows = quotes.build_conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert sorted((r["message_id"], r["parent_id"], r["text"][:5]) for r in rows if r["message_id"] > 2) == [
+        (3, 1, "I agr"),
+        (4, 1, "No.\nY"),
+        (5, 1, "Other"),
+        (5, 1, "With "),
+    ]
+    assert quotes.build_conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
 def test_long_reply_chains(spark):
     messages = [(i, f"> note {i - 1}\nnote {i}" if i % 50 else f"note {i}") for i in range(120)]
     rows = quotes.build_conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()

@@ -57,3 +57,10 @@ def test_similar_vectors(spark, vectors):
     assert [rows[i]["n_links"] for i in range(600)] == (near.sum(axis=1) - 1).tolist()
     assert [rows[i]["component_id"] for i in range(600)] == group.tolist()
     assert twins.similar_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_of_every_length_are_answered(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)] + [(20, [1.0, 2.0, 3.0]), (21, [3.0, 2.0, 1.0]), (40, [5.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in neighbours.nearest(df, df.filter("vec_id IN (2, 20, 40)"), 2).collect()}
+    assert got == {(2, 1): (8, 17.0), (2, 2): (7, 15.0), (20, 1): (21, 10.0)}
