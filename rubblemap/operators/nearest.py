@@ -106,6 +106,9 @@ def nearest_edges(points: DataFrame, edges: DataFrame) -> DataFrame:
     square = dx * dx + dy * dy
     along = F.when(square > 0, ((F.col("x") - F.col("ax")) * dx + (F.col("y") - F.col("ay")) * dy) / square).otherwise(0.0)
     along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-    distance = F.hypot(F.col("x") - F.col("ax") - along * dx, F.col("y") - F.col("ay") - along * dy)
+    # At its end an edge gives the very corner, so edges that share it are equally near.
+    near_x = F.when(along < 1, F.col("ax") + along * dx).otherwise(F.col("bx"))
+    near_y = F.when(along < 1, F.col("ay") + along * dy).otherwise(F.col("by"))
+    distance = F.hypot(F.col("x") - near_x, F.col("y") - near_y)
     compared = asked.join(samples.drop("sx", "sy"), ["cx", "cy"]).select("x", "y", distance.alias("distance"), "tag")
     return compared.groupBy("x", "y").agg(F.min(F.struct("distance", "tag")).alias("best")).select("x", "y", "best.*")

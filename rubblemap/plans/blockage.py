@@ -85,12 +85,19 @@ def road_blockage(
     sight-line tables end without the blocked rows."""
     bld, points = run_points(buildings, roads, store, preset, k, name="road_points_all")
     lines = store.replace(R.sight_lines(points, k), "sight_lines_all")
-    stats = store.replace(R.road_segment_stats(roads, points), "road_segments")
     blocked = store.once(
         "blocked_lines", lambda: R.blocked_lines(R.line_building_touches(lines, bld)), buildings, roads, preset=preset, k=k
     )
+    return pruned(bld, points, lines, blocked, roads, store, prune_match)
+
+
+def pruned(
+    bld: DataFrame, points: DataFrame, lines: DataFrame, blocked: DataFrame, roads: DataFrame, store: TableStore, match: str = "coords"
+) -> Blockage:
+    """The stages after the blocked lines are known: segment means and what survives."""
+    stats = store.replace(R.road_segment_stats(roads, points), "road_segments")
     lines_kept = store.replace(R.prune_lines(lines, blocked), "sight_lines")
-    points_kept = store.replace(R.prune_points(points, blocked, prune_match), "road_points")
+    points_kept = store.replace(R.prune_points(points, blocked, match), "road_points")
     return Blockage(bld, points, lines, stats, blocked, lines_kept, points_kept)
 
 

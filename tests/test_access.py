@@ -6,14 +6,18 @@ import heapq
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rubblemap.operators.nearest import nearest_edges
 from rubblemap.operators.network import in_blocks, shortest_ways
+from rubblemap.operators.roads import prepare_buildings
+from rubblemap.operators.zones import prepare_zones
 from rubblemap.plans import access, blockage
+from rubblemap.sources.tables import stored
 
-from .oracle import R, Jts
+from .oracle import R, Jts, to_mercator
 
 
 def edge_distance(px, py, ax, ay, bx, by):
@@ -141,3 +145,58 @@ def test_emergency_access_equals_dijkstra(spark, odd_dir, city):
         want = [min((d[c] for c in ends[road] if c in d), default=None) for d in (before, after)]
         assert got[road] == (blocked, *(None if w is None else pytest.approx(w, rel=1e-9, abs=1e-9) for w in want))
     assert any(a is None for _, _, a in got.values())
+
+
+def test_residents_equal_a_plain_search(spark, odd_dir, city):
+    j, streets, _ = city
+    ways = {r["id"]: r for r in access.emergency_access_job(spark, odd_dir).collect()}
+    edges = []
+    for road, (g, _) in streets.items():
+        for k in range(g.getNumGeometries()):
+            c = [(p.getX(), p.getY()) for p in g.getGeometryN(k).getCoordinates()]
+            edges += [(*a, *b, road) for a, b in zip(c, c[1:] or c)]
+    ax, ay, bx, by, road_of = np.array(edges).T
+
+    def street_at(x, y):
+        dx, dy = bx - ax, by - ay
+        square = dx * dx + dy * dy
+        t = np.clip(((x - ax) * dx + (y - ay) * dy) / np.where(square > 0, square, 1), 0, 1)
+        away = np.hypot(x - ax - t * dx, y - ay - t * dy)
+        return int(road_of[away < away.min() + 1e-7].min())
+
+    homes = []
+    for b in spark.read.parquet(f"{odd_dir}/buildings.parquet").collect():
+        g = j.read(b["geom"])
+        if g is not None and g.getArea() > 0:
+            c = g.getCentroid()
+            homes.append((c, g.getArea(), ways[street_at(c.getX(), c.getY())]))
+    got = {r["fid"]: tuple(r)[1:] for r in access.residents_cut_off_job(spark, odd_dir).collect()}
+    zones = spark.read.parquet(f"{odd_dir}/admin_areas.parquet").filter("admin_level = 10").collect()
+    assert got.keys() == {z["fid"] for z in zones}
+    for z in zones:
+        g = j.read(to_mercator(z["geom"]))
+        inside = [(area, way["distance_before"], way["distance_after"]) for c, area, way in homes if g is not None and g.intersects(c)]
+        built = sum(a for a, _, _ in inside)
+        lost = sum(a for a, before, after in inside if before is not None and after is None)
+        served = [(a, after - before) for a, before, after in inside if after is not None and before is not None]
+        people = z["population"]
+        cut_off = people * lost / built if people is not None and people >= 0 and built else None
+        longer = sum(a * d for a, d in served) / sum(a for a, _ in served) if served else None
+        want = [None if v is None else pytest.approx(v, rel=1e-6, abs=1e-6) for v in (cut_off, longer)]
+        assert list(got[z["fid"]][1:]) == want, z["fid"]
+    assert any(v[1] for v in got.values()) and any(v[2] for v in got.values())
+
+
+def test_residents_of_zones_by_hand(spark):
+    """Two buildings next to a corner that two streets share; the lower id counts."""
+    square = "POLYGON ((0 0, 0 0.001, 0.001 0.001, 0.001 0, 0 0))"
+    rows = [(1, "a", 10, 90.0, square), (2, "b", 10, None, square), (3, "c", 10, float("nan"), square), (4, "d", 10, 5.0, None), (5, "e", 9, 5.0, square)]
+    zones = stored(prepare_zones(spark.createDataFrame(rows, "fid long, name string, admin_level int, population double, geom string")))
+    box = "POLYGON (({0} 50, {0} 60, {1} 60, {1} 50, {0} 50))"
+    homes = [(1, 5.0, box.format(20, 30)), (2, 5.0, box.format(60, 80)), (3, 5.0, "POLYGON ((1 1, 2 2, 1 1))"), (4, 5.0, None)]
+    bld = stored(prepare_buildings(spark.createDataFrame(homes, "id long, height double, geom string")))
+    roads = [(7, "highway", "LINESTRING (33.3 45.1, 41 17)"), (6, "highway", "LINESTRING (47 13, 33.3 45.1)"), (5, "highway", "LINESTRING (70 40, 70 90)")]
+    streets = access.streets_with_state(spark.createDataFrame(roads, "id long, class string, geom string"), spark.createDataFrame([], "road_id long"))
+    ways = spark.createDataFrame([(7, False, 1.0, 9.0), (6, False, 2.0, None), (5, False, 3.0, 7.0)], "id long, blocked boolean, distance_before double, distance_after double")
+    got = {r["fid"]: (r["cut_off"], r["extra_distance"]) for r in access.residents_cut_off(zones, bld, streets, ways).collect()}
+    assert got == {1: (pytest.approx(30.0), pytest.approx(4.0)), 2: (None, pytest.approx(4.0)), 3: (None, pytest.approx(4.0)), 4: (None, None)}
