@@ -50,6 +50,8 @@ ALLOWED = (
 MARK = "[secret]"
 SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
 PART = 16  # spans that are listed together
+GAPS = "array<struct<start:int,end:int>>"
+BLOCK = 2048  # characters of a text that are cut together
 
 
 def peak_entropy(word: Column, window: int = WINDOW, enough: float = math.inf) -> Column:
@@ -147,21 +149,45 @@ def secret_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_secrets(text: Column, spans: Column, mark: str = MARK) -> Column:
-    """``text`` with every span, or run of overlapping spans, put as ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    """``text`` with every span, or run of overlapping spans, put as ``mark``.
+
+    ``spans`` are sorted by start.  A text may hold tens of thousands of them."""
+    none = F.array().cast(GAPS)
+    start = F.struct(F.lit(0).alias("at"), none.alias("last"), F.array().cast(f"array<{GAPS}>").alias("full"))
 
     def step(state: Column, span: Column) -> Column:
-        gap = F.concat(F.substr(text, state["at"] + 1, F.greatest(F.lit(0), span["start"] - state["at"])), F.lit(mark))
         apart = (span["start"] >= state["at"]) & (span["end"] > span["start"])
+        gap = F.array(F.struct(state["at"].alias("start"), span["start"].alias("end")))
+        # Arrays are copied when they grow, so long lists are kept in parts.
+        is_full = F.size(state["last"]) >= PART
+        last = F.when(is_full, none).otherwise(state["last"])
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(apart, F.concat(state["text"], gap)).otherwise(state["text"]).alias("text"),
+            F.when(apart, F.concat(last, gap)).otherwise(last).alias("last"),
+            F.when(is_full, F.concat(state["full"], F.array(state["last"]))).otherwise(state["full"]).alias("full"),
         )
 
-    def whole(state: Column) -> Column:
-        return F.concat(state["text"], F.substr(text, state["at"] + 1))
+    def gaps(state: Column) -> Column:
+        rest = F.array(F.struct(state["at"].alias("start"), F.length(text).alias("end")))
+        return F.concat(F.flatten(state["full"]), state["last"], rest)
+
+    # Finding a position means counting from the start, so it is done in short blocks.
+    def block(i: Column) -> Column:
+        return F.substr(text, i * BLOCK + 1, F.lit(BLOCK))
+
+    def cut(blocks: Column) -> Column:
+        def piece(gap: Column) -> Column:
+            def part(i: Column) -> Column:
+                first = F.greatest(gap["start"] - i * BLOCK, F.lit(0))
+                return F.substr(F.get(blocks, i), first + 1, F.least(gap["end"] - i * BLOCK, F.lit(BLOCK)) - first)
+
+            across = F.sequence(F.floor(gap["start"] / BLOCK).cast("int"), F.floor((gap["end"] - 1) / BLOCK).cast("int"))
+            return F.when(gap["end"] > gap["start"], F.array_join(F.transform(across, part), "")).otherwise("")
+
+        return F.array_join(F.transform(F.aggregate(spans, start, step, gaps), piece), mark)
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, whole)).otherwise(text)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / BLOCK).cast("int")), block)
+    return F.when(F.size(spans) > 0, F.element_at(F.transform(F.array(blocks), cut), 1)).otherwise(text)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
