@@ -68,6 +68,19 @@ def number_rows(df: DataFrame, out: str = "id", start: int | Column = 0) -> Data
     return df.withColumn(out, (first + F.monotonically_increasing_id()).cast("long"))
 
 
+def number_stored_rows(table: DataFrame, out: str = "id", start: int | Column = 0) -> DataFrame:
+    """Add a unique id from ``start`` on to a frame read straight from Parquet.
+
+    A row's id is its place in its file, after the rows of the files before; filters
+    on the stored table leave gaps.  No row is moved or sorted, and each reading of
+    the same files gives the same ids."""
+    first = start if isinstance(start, Column) else F.lit(int(start))
+    placed = table.withColumns({"__file": F.col("_metadata.file_path"), "__row": F.col("_metadata.row_index")})
+    sizes = placed.groupBy("__file").agg((F.max("__row") + 1).alias("__n"))
+    joined = placed.join(_offsets(sizes, "__file", "__n").select("__file", "__offset"), on="__file", how="inner")
+    return joined.withColumn(out, (first + F.col("__offset") + F.col("__row")).cast("long")).drop("__file", "__row", "__offset")
+
+
 def global_row_number(df: DataFrame, order_by: Sequence[Column], out: str = "rank", partitions: int | None = None) -> DataFrame:
     """1-based position of each row in ``order_by`` order over the whole frame.
 

@@ -1,8 +1,7 @@
 """Loaders for points of interest and machine-detected footprints.
 
 Both loaders are single scan-filter-project plans that append to a target
-table; ids are assigned in parallel (:func:`rubblemap.operators.ids.assign_ids`),
-never by a driver-side loop.  The footprint loader records which files are
+table; ids follow the partitions or files that rows lie in, so no row moves to get one.  The footprint loader records which files are
 complete in the target, so a stopped run can be resumed without loading any
 file twice.
 """
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rubblemap.functions import wkt as W
-from rubblemap.operators.ids import assign_ids, number_rows
+from rubblemap.operators.ids import number_rows, number_stored_rows
 from rubblemap.operators.overlay import intersecting_pairs
 from rubblemap.operators.roads import MERCATOR_CELL
 from rubblemap.plans.blockage import dataset_store, prepared_buildings
@@ -92,8 +91,10 @@ def zone_place_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_release(store: TableStore, target: str, release: DataFrame) -> DataFrame:
     """Merge a release of loaded places into ``target`` in one rewrite: one
-    current row per place id (see :func:`rubblemap.sources.places.upsert_places`)."""
-    merged = PL.upsert_places(store.read(target), release)
+    current row per place id (see :func:`rubblemap.sources.places.upsert_places`).
+    Places that the release adds or renews get ids above those in ``target``."""
+    above = release.withColumn("id", F.col("id") + (_current_max_id(store, target) + 1))
+    merged = PL.upsert_places(store.read(target), above)
     return store.rewrite(merged, target)
 
 
@@ -133,10 +134,7 @@ def load_footprint_files(
     ids above those already in the target, append, and record which files
     the target now holds completely."""
     staged = stage_footprints(lines, manifest, store, f"{target}_stage", location)
-    flagged = flag_staged(staged, bld)
-    rows = assign_ids(
-        flagged.select("url", "line_no", "osm", "area", "geom"), ["url", "line_no", "geom"], out="id", start=_current_max_id(store, target) + 1
-    )
+    rows = flag_staged(number_stored_rows(staged, start=_current_max_id(store, target) + 1), bld)
     store.append(rows.select(*FOOTPRINT_COLUMNS), target, FOOTPRINT_SCHEMA)
     expected = staged.groupBy("url").agg(F.count(F.lit(1)).alias("expected"))
     record_complete_files(store, target, _selected_urls(manifest, location).join(expected, on="url", how="left"))

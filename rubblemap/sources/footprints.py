@@ -60,8 +60,9 @@ def read_listed_files(spark: SparkSession, selected: DataFrame) -> DataFrame:
     """(url, line_no, body) for every line of the files that ``selected`` (Url)
     names, by any path that Spark can read; compressed files are unpacked.
 
-    Only these files are opened, each once however often it is listed, and a
-    missing one fails the read.  Lines are numbered from 1; empty ones count."""
+    Only these files are opened, however often they are listed, and a missing one
+    fails the read.  Lines are numbered from 1; empty ones count.  Spark splits large
+    files, so lines are numbered within each split, after those of the splits before."""
     urls = [r["Url"] for r in selected.select("Url").dropna().distinct().collect()]
     if not urls:
         return spark.createDataFrame([], "url string, line_no long, body string")
@@ -76,8 +77,11 @@ def read_listed_files(spark: SparkSession, selected: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
     )
-    in_file = Window.partitionBy("file").orderBy("block", "place")
-    numbered = lines.withColumn("line_no", F.row_number().over(in_file).cast("long"))
+    # One task reads a split from end to end, so its places follow each other.
+    splits = lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    numbered = lines.join(splits, ["file", "block"]).withColumn("line_no", F.col("before") + F.col("place") - F.col("first") + 1)
     return numbered.join(files.withColumn("file", plain(F.col("file"))), "file").select("url", "line_no", "body")
 
 

@@ -136,14 +136,14 @@ def places_to_points(places: DataFrame) -> DataFrame:
 def upsert_places(target: DataFrame, release: DataFrame) -> DataFrame:
     """One current row per fsq_place_id from the loaded table and a new
     release: the latest date_refreshed wins, then the greater name (NULL
-    lowest, byte order); exact repeats collapse.
+    lowest, byte order); exact repeats collapse and keep the smallest id.
 
     Written as a grouped ``max`` over an ordered struct, so Spark combines
     rows map-side and a place id repeated very often never piles up in one
     task."""
-    cols = [c for c in target.columns if c not in ("fsq_place_id", "date_refreshed", "name")]
+    cols = [c for c in target.columns if c not in ("id", "fsq_place_id", "date_refreshed", "name")]
     both = target.unionByName(release.select(*target.columns))
     best = both.groupBy("fsq_place_id").agg(
-        F.max(F.struct("date_refreshed", "name", *cols)).alias("__best")
+        F.max(F.struct("date_refreshed", "name", *cols, (-F.col("id")).alias("__id"))).alias("__best")
     )
-    return best.select("fsq_place_id", "__best.*").select(*target.columns)
+    return best.select("fsq_place_id", "__best.*").withColumn("id", -F.col("__id")).select(*target.columns)

@@ -18,12 +18,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rubblemap.operators.ids import assign_ids
+from rubblemap.operators.ids import number_stored_rows
 from rubblemap.operators.overlay import intersecting_pairs
 from rubblemap.operators.roads import MERCATOR_CELL
 from rubblemap.sources import footprints as FP
 from rubblemap.sources import places as PL
-from rubblemap.sources.tables import TableStore
+from rubblemap.sources.tables import TableStore, stored
 
 BATCH_ID_SPACE = 1 << 40
 
@@ -67,7 +67,7 @@ def run_places_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         cleaned = PL.clean_places(PL.filter_bbox(batch))
-        rows = assign_ids(cleaned, PL.PLACE_COLUMNS, out="id", start=_batch_start(batch_id))
+        rows = number_stored_rows(stored(cleaned), start=_batch_start(batch_id))
         rows = rows.select("id", *PL.PLACE_COLUMNS, F.col("longitude").alias("x"), F.col("latitude").alias("y"))
         _write_batch(rows, store, target, batch_id)
 
@@ -101,15 +101,12 @@ def run_footprints_stream(
     def load(batch: DataFrame, batch_id: int) -> None:
         staged = store.replace(FP.stage_rows(batch, selected), f"{target}_stage_{int(batch_id)}")
         _write_batch(FP.quarantined(staged), store, target + "_quarantine", batch_id)
-        staged = FP.usable(staged)
+        staged = number_stored_rows(FP.usable(staged), start=_batch_start(batch_id))
         hits = intersecting_pairs(staged, "f_", "f_key", buildings_prepared, "b_", "b_id", MERCATOR_CELL).select("f_key").distinct()
         flagged = staged.join(hits.withColumn("__hit", F.lit(True)), on="f_key", how="left").withColumn(
             "osm", F.coalesce(F.col("__hit"), F.lit(False))
         )
-        rows = assign_ids(
-            flagged.select("url", "line_no", "osm", "area", "geom"), ["url", "line_no", "geom"], out="id", start=_batch_start(batch_id)
-        )
-        _write_batch(rows.select("id", "url", "line_no", "osm", "area", "geom"), store, target, batch_id)
+        _write_batch(flagged.select("id", "url", "line_no", "osm", "area", "geom"), store, target, batch_id)
 
     writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", _checkpoint(store, target))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -44,3 +44,17 @@ def test_only_listed_files_are_read(spark, tmp_path):
     loaded = ingest.load_listed_footprints(spark, str(listing), buildings, store, "loaded", "Turkey").collect()
     assert sorted((r["url"], r["osm"]) for r in loaded) == sorted([(str(first), True), (str(first), False), (str(second), False)])
     assert len({r["id"] for r in loaded}) == 3
+
+
+def test_lines_of_a_split_file_are_numbered_through(spark, tmp_path):
+    bodies = [f"line {i} " + "x" * (i % 50) for i in range(1, 2001)]
+    large = tmp_path / "large.jsonl"
+    large.write_text("\n".join(bodies) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = footprints.read_listed_files(spark, spark.createDataFrame([(str(large),)], "Url string"))
+        assert spark.read.text(str(large)).rdd.getNumPartitions() > 3
+        assert {r["line_no"]: r["body"] for r in lines.collect()} == dict(enumerate(bodies, 1))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from rubblemap.operators.ids import assign_ids, global_row_number
+from rubblemap.operators.ids import assign_ids, global_row_number, number_stored_rows
 
 
 def test_assign_ids_dense_unique_and_stable_with_many_copies(spark):
@@ -30,3 +30,13 @@ def test_global_row_number_matches_sort(spark):
     got = {r["id"]: r["rank"] for r in global_row_number(df, [F.col("v").desc(), F.col("id").asc()], partitions=5).collect()}
     want = {i: n + 1 for n, (i, _) in enumerate(sorted(rows, key=lambda t: (-t[1], t[0])))}
     assert got == want
+
+
+def test_stored_rows_get_unique_repeatable_ids(spark, tmp_path):
+    spark.range(100).selectExpr("id AS v", "id % 3 AS k").repartition(5).write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    first = {r["v"]: r["id"] for r in number_stored_rows(table, start=7).collect()}
+    assert sorted(first.values()) == list(range(7, 107))
+    kept = {r["v"]: r["id"] for r in number_stored_rows(table.filter("k = 1"), start=7).collect()}
+    assert len(kept) == 33 and len(set(kept.values())) == 33 and min(kept.values()) >= 7
+    assert number_stored_rows(table.filter("v < 0")).count() == 0
