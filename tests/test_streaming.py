@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from rubblemap.plans import ingest
+from rubblemap.plans import ingest, streams
 from rubblemap.sources import places as PL
 from rubblemap.sources.tables import TableStore
 from rubblemap.streaming import loaders as S
@@ -38,3 +38,12 @@ def test_place_stream_restart_loads_each_file_once(spark):
     assert 0 < first < len(streamed)
     assert Counter(map(_key, streamed)) == Counter(map(_key, batch))
     assert len({r["id"] for r in streamed}) == len(streamed)
+
+
+def test_streamed_footprints_equal_the_batch_load(spark, small_dir):
+    def loaded(rows):
+        assert len({r["id"] for r in rows}) == len(rows) > 0
+        return Counter((r["url"], r["line_no"], r["osm"], r["area"]) for r in rows)
+
+    streamed = streams.ingest_footprints_stream_job(spark, small_dir).collect()
+    assert loaded(streamed) == loaded(ingest.ingest_footprints_job(spark, small_dir).collect())
