@@ -97,3 +97,69 @@ def overlap_area(a: Column, b: Column) -> Column:
     x, y = a[0]["ax"], a[0]["ay"]
     moved = F.struct(_moved(a, x, y).alias("a"), _moved(b, x, y).alias("b"))
     return F.element_at(F.transform(F.array(moved), area), 1)
+
+
+def winding(segs: Column) -> Column:
+    """1 if the edges make one ring that runs counterclockwise and uses no corner
+    twice, -1 if it runs clockwise; else NULL."""
+    n = F.size(segs)
+    corners = F.transform(segs, lambda e: F.struct(e["ax"].alias("x"), e["ay"].alias("y")))
+    ends = F.transform(segs, lambda e: F.struct(e["bx"].alias("x"), e["by"].alias("y")))
+    single = (F.size(F.array_distinct(corners)) == n) & (F.slice(ends, F.lit(1), n - 1) == F.slice(corners, F.lit(2), n - 1))
+    x, y = segs[0]["ax"], segs[0]["ay"]
+    turn = F.aggregate(segs, F.lit(0.0), lambda sum, e: sum + (e["ax"] - x) * (e["by"] - y) - (e["bx"] - x) * (e["ay"] - y))
+    return F.when(n > 2, F.when(single & (turn != 0), F.signum(turn)))
+
+
+def _slopes(segs: Column, x: Column, y: Column) -> Column:
+    """Edges that are not upright, from left to right and relative to x, y; ``up`` is 1
+    if a ring that runs counterclockwise lies below the edge, -1 if above."""
+
+    def slope(e: Column) -> Column:
+        rise = (e["by"] - e["ay"]) / (e["bx"] - e["ax"])
+        return F.struct(
+            (F.least(e["ax"], e["bx"]) - x).alias("l"),
+            (F.greatest(e["ax"], e["bx"]) - x).alias("r"),
+            (e["ax"] - x).alias("x"),
+            (e["ay"] - y).alias("y"),
+            rise.alias("rise"),
+            F.signum(e["ax"] - e["bx"]).alias("up"),
+        )
+
+    return F.transform(F.filter(segs, lambda e: e["ax"] != e["bx"]), slope)
+
+
+def ring_overlap_area(a: Column, b: Column) -> Column:
+    """What :func:`overlap_area` gives for two single rings, negative if they run in
+    opposite directions; much faster.
+
+    A ring covers what lies below its upper edges but not below its lower ones.  So the
+    shared area is the sum, over all pairs of edges, of the area below both."""
+
+    def below_both(e: Column, f: Column) -> Column:
+        left, right = F.greatest(e["l"], f["l"]), F.least(e["r"], f["r"])
+
+        def area(v: Column) -> Column:
+            low, high = F.least(v["p"], v["q"]), F.greatest(v["p"], v["q"])
+            # Where the first edge is the lower one, its distance to the other is taken off.
+            off = F.when(low >= 0, 0.0).when(high <= 0, low + high).otherwise(-low * low / (high - low))
+            return (v["sum"] + off) * v["width"] / 2
+
+        def at(s: Column, x: Column) -> Column:
+            return s["y"] + s["rise"] * (x - s["x"])
+
+        ends = F.struct(
+            (at(e, left) - at(f, left)).alias("p"),
+            (at(e, right) - at(f, right)).alias("q"),
+            (at(f, left) + at(f, right)).alias("sum"),
+            (right - left).alias("width"),
+        )
+        return F.when(right > left, e["up"] * f["up"] * F.element_at(F.transform(F.array(ends), area), 1)).otherwise(0.0)
+
+    def summed(shapes: Column) -> Column:
+        return F.aggregate(shapes["a"], F.lit(0.0), lambda total, e: F.aggregate(shapes["b"], total, lambda sum, f: sum + below_both(e, f)))
+
+    # Relative to a corner, since map coordinates are large.
+    x, y = a[0]["ax"], a[0]["ay"]
+    slopes = F.struct(_slopes(a, x, y).alias("a"), _slopes(b, x, y).alias("b"))
+    return F.element_at(F.transform(F.array(slopes), summed), 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from rubblemap.functions.overlap import crosses_itself, overlap_area
+from rubblemap.functions.overlap import crosses_itself, overlap_area, ring_overlap_area, winding
 from rubblemap.operators.roads import prepare_buildings
 from rubblemap.plans import conflate
 from rubblemap.sources.tables import TableStore
@@ -31,6 +31,19 @@ def test_shared_area_equals_jts(spark):
         assert r["area"] == pytest.approx(want, abs=1e-9)
 
 
+def test_single_rings_share_what_jts_says(spark):
+    j = Jts(spark)
+    shapes = [U, SHAPES[3], SHAPES[4], SHAPES[5], "POLYGON ((2 -1, 1 4, 5 12, 7 2, 2 -1))", "POLYGON ((0 0, 0 9, 9 9, 9 0, 0 0))"]
+    b = table(spark, [*shapes, HOLE, TWO]).select("b_id", "b_segs", winding(F.col("b_segs")).alias("turns"))
+    assert [r["turns"] for r in b.orderBy("b_id").collect()] == [1, 1, 1, 1, -1, -1, None, None]
+    rings = b.filter("turns IS NOT NULL")
+    pairs = rings.select(F.col("b_id").alias("i"), F.col("b_segs").alias("s"), F.col("turns").alias("t")).crossJoin(rings)
+    shared = F.col("t") * F.col("turns") * ring_overlap_area(F.col("s"), F.col("b_segs"))
+    for r in pairs.select("i", "b_id", shared.alias("area")).collect():
+        want = j.read(shapes[r["i"]]).intersection(j.read(shapes[r["b_id"]])).getArea()
+        assert r["area"] == pytest.approx(want, abs=1e-9)
+
+
 def test_rings_that_cross_themselves(spark):
     shapes = [U, HOLE, TWO, "POLYGON ((0 0, 4 4, 4 0, 0 4, 0 0))", "POLYGON ((0 0, 9 0, 9 9, 5 -2, 0 9, 0 0))"]
     got = [r[0] for r in table(spark, shapes).orderBy("b_id").select(crosses_itself(F.col("b_segs"))).collect()]
