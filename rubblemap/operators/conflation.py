@@ -9,7 +9,7 @@ left, semi and anti results are derived from its pairs by key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rubblemap.functions import projection as P
@@ -32,11 +32,25 @@ def prepare_heights(heights: DataFrame) -> DataFrame:
     return df.withColumnRenamed("ogc_fid", "h_id").withColumnRenamed("height", "h_height").drop("geom", "g", "hm_cx", "hm_cy")
 
 
-def prepare_buildings_geographic(buildings: DataFrame) -> DataFrame:
-    """Mapped buildings converted to EPSG:4326, ``b4_`` arrays (NULL when unusable)."""
-    parsed = parse_layer(buildings.select("id", "geom"), 3857)
-    parsed = parsed.withColumn("g4", P.to_geographic(F.col("g")))
-    return prepare(parsed, "g4", "b4_").withColumnRenamed("id", "b4_id").drop("geom", "g", "g4")
+def buildings_geographic(bld: DataFrame) -> DataFrame:
+    """Prepared buildings (``b_`` columns) converted to EPSG:4326, ``b4_`` arrays."""
+
+    def moved(name: str, *ends: tuple[str, str]) -> Column:
+        def convert(p: Column) -> Column:
+            return F.struct(*[c for x, y in ends for c in (P.x_to_lon(p[x]).alias(x), P.y_to_lat(p[y]).alias(y))])
+
+        return F.transform(f"b_{name}", convert)
+
+    there = {
+        "segs": moved("segs", ("ax", "ay"), ("bx", "by")),
+        "firsts": moved("firsts", ("x", "y")),
+        "verts": moved("verts", ("x", "y")),
+        **{k: P.x_to_lon(F.col(f"b_{k}")) for k in ("xmin", "xmax")},
+        **{k: P.y_to_lat(F.col(f"b_{k}")) for k in ("ymin", "ymax")},
+    }
+    as_is = F.col("b_srid") == P.WGS84
+    columns = {k: F.when(as_is, F.col(f"b_{k}")).otherwise(v) for k, v in there.items()} | {"poly": F.col("b_poly")}
+    return bld.select(F.col("b_id").alias("b4_id"), *[c.alias(f"b4_{k}") for k, c in columns.items()])
 
 
 def usable_heights(hp: DataFrame) -> DataFrame:

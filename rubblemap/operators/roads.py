@@ -73,13 +73,13 @@ def eligible_roads(roads: DataFrame, preset: str = "default", keep_unnamed: bool
 
 
 def prepare_buildings(buildings: DataFrame) -> DataFrame:
-    """Footprints (EPSG:3857) with predicate arrays, area and centroid,
+    """Footprints (EPSG:3857) with predicate arrays, area, centroid and SRID label,
     columns prefixed ``b_``; unusable geometry leaves them NULL.
 
     Rows are not filtered here: a filter on the parsed value would be pushed
     below the parse and run it twice.  Joins skip NULL boxes by themselves."""
     parsed = parse_layer(buildings.select("id", "height", "geom"), 3857)
-    df = prepare(parsed, "g", "b_", measures=True)
+    df = prepare(parsed, "g", "b_", measures=True).withColumn("b_srid", F.col("g.srid"))
     return df.withColumnRenamed("id", "b_id").withColumnRenamed("height", "b_height").drop("geom", "g")
 
 

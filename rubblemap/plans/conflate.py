@@ -23,7 +23,7 @@ def prepared_heights(heights: DataFrame, store: TableStore) -> DataFrame:
 
 
 def prepared_buildings_geographic(buildings: DataFrame, store: TableStore) -> DataFrame:
-    return store.once("buildings_prepared_4326", lambda: C.prepare_buildings_geographic(buildings), buildings)
+    return store.once("buildings_prepared_4326", lambda: C.buildings_geographic(prepared_buildings(buildings, store)), buildings)
 
 
 class Layers:

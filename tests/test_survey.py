@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from rubblemap.operators import conflation, roads
 from rubblemap.plans import blockage, conflate, survey
 from rubblemap.sources.layers import read_table
-from rubblemap.sources.tables import stored
+from rubblemap.sources.tables import TableStore, stored
 
 
 def heights_of(points):
@@ -40,3 +41,25 @@ def test_kinds_of_change(spark):
     got = {tuple(r) for r in changes.collect()}
     assert got == {(1, 1, "changed", 5.0, 6.0), (1, 2, "removed", 5.0, None), (3, 1, "added", None, 4.0)}
     assert survey.changed_points(points((1, 1, 5.0)), points((1, 1, 5.0))).isEmpty()
+
+
+def test_footprints_are_parsed_once_for_both_coordinate_systems(spark, monkeypatch, tmp_path):
+    parsed = []
+
+    def counted(df, srid, *args, **options):
+        parsed.append(srid)
+        return parse(df, srid, *args, **options)
+
+    parse = roads.parse_layer
+    monkeypatch.setattr(roads, "parse_layer", counted)
+    monkeypatch.setattr(conflation, "parse_layer", counted)
+    shapes = ["POLYGON ((0 0, 111319.49079327357 0, 0 50, 0 0))", "SRID=4326;POLYGON ((1 0, 2 0, 2 1, 1 0))", None]
+    where = str(tmp_path / "buildings")
+    spark.createDataFrame([(i, 3.0, g) for i, g in enumerate(shapes)], "id long, height double, geom string").write.parquet(where)
+    buildings, store = spark.read.parquet(where), TableStore(spark, str(tmp_path / "tables"))
+    blockage.prepared_buildings(buildings, store)
+    rows = conflate.prepared_buildings_geographic(buildings, store).orderBy("b4_id").collect()
+    assert parsed == [3857]
+    assert [r["b4_xmax"] and round(r["b4_xmax"], 9) for r in rows] == [1.0, 2.0, None]
+    assert [r["b4_verts"] and round(r["b4_verts"][1]["x"], 9) for r in rows] == [1.0, 2.0, None]
+    assert [r["b4_segs"] and round(r["b4_segs"][0]["bx"], 9) for r in rows] == [1.0, 2.0, None]
