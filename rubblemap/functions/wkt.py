@@ -38,10 +38,10 @@ GEOM_TYPE = T.StructType(
     ]
 )
 
-# A decimal number as WKT writes it, optionally with an exponent.
-_NUM = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
-# One vertex: x and y, and possibly z and m, which are not used.
-_VERTEX = rf"^\s*{_NUM}\s+{_NUM}(?:\s+{_NUM}){{0,2}}\s*$"
+# What the brackets of a text may hold.  Of these characters alone, a cast to double
+# accepts nothing but decimal numbers, optionally with an exponent.
+_BODY = r"^[-+.0-9eE(),\s]*$"
+_SPACE = " \t\n\x0b\f\r"
 # WKT keyword -> (base kind, is multi)
 _KINDS = {
     "POINT": ("point", False),
@@ -60,9 +60,12 @@ def _kind_of(keyword: Column) -> Column:
     return expr
 
 
-def _vertex(token: Column) -> Column:
-    xy = F.split(F.trim(F.regexp_replace(token, r"\s+", " ")), " ")
-    return F.struct(xy[0].cast("double").alias("x"), xy[1].cast("double").alias("y"))
+def _path(text: Column) -> Column:
+    """Vertices separated by commas.  Each has x and y, and possibly z and m, which are
+    not used; one that has not is NULL."""
+    numbers = F.transform(F.split(text, ","), lambda v: F.split(F.btrim(v, F.lit(_SPACE)), r"\s+").try_cast("array<double>"))
+    fits = lambda n: F.size(n).between(2, 4) & ~F.exists(n, lambda c: c.isNull())
+    return F.transform(numbers, lambda n: F.when(fits(n), F.struct(n[0].alias("x"), n[1].alias("y"))))
 
 
 def parse_wkt_columns(df: DataFrame, text_col: str, srid: int, out: str = "geom", problem: str | None = None) -> DataFrame:
@@ -72,20 +75,18 @@ def parse_wkt_columns(df: DataFrame, text_col: str, srid: int, out: str = "geom"
     With ``problem`` set, also add that column holding 'null', 'empty',
     'unparseable' or NULL for usable rows.
     """
-    tmp = [f"__w{i}" for i in range(6)]
-    t_raw, kw, body, ring_sk, tokens, structure_ok = tmp
-    df = df.withColumn(t_raw, F.regexp_replace(F.col(text_col), r"^\s+|\s+$", ""))
-    srid_col = F.when(
-        F.col(t_raw).rlike(r"^(?i)SRID=[0-9]+;"),
-        F.regexp_extract(F.col(t_raw), r"^(?i)SRID=([0-9]+);", 1).cast("int"),
-    ).otherwise(F.lit(srid))
-    text = F.regexp_replace(F.col(t_raw), r"^(?i)SRID=[0-9]+;\s*", "")
-    df = df.withColumn("__srid", srid_col).withColumn(t_raw, text)
+    tmp = [f"__w{i}" for i in range(4)]
+    t_raw, kw, body, ring_sk = tmp
+    df = df.withColumn(t_raw, F.btrim(F.col(text_col), F.lit(_SPACE)))
+    labelled = F.upper(F.left(F.col(t_raw), F.lit(5))) == "SRID="
+    given = F.when(labelled, F.regexp_extract(F.col(t_raw), r"^(?i)SRID=([0-9]+);", 1)).otherwise("")
+    text = F.when(labelled, F.regexp_replace(F.col(t_raw), r"^(?i)SRID=[0-9]+;\s*", "")).otherwise(F.col(t_raw))
+    df = df.withColumns({"__srid": F.when(given != "", given.cast("int")).otherwise(F.lit(srid)), t_raw: text})
     df = df.withColumn(kw, F.upper(F.regexp_extract(F.col(t_raw), r"^([A-Za-z]+)", 1)))
     df = df.withColumn(body, F.regexp_replace(F.col(t_raw), r"^[A-Za-z]+\s*(?:(?i:ZM|Z|M)(?=[\s(])\s*)?", ""))
     # Skeleton of brackets: every innermost (...) becomes R, so that the
     # nesting can be checked on a short string.
-    skeleton = F.regexp_replace(F.col(body), r"[^(),]", "")
+    skeleton = F.regexp_replace(F.col(body), r"[^(),]+", "")
     df = df.withColumn(ring_sk, F.regexp_replace(skeleton, r"\(,*\)", "R"))
     poly_sk = F.regexp_replace(F.col(ring_sk), r"\(R(?:,R)*\)", "P")
     k = F.col(kw)
@@ -97,35 +98,26 @@ def parse_wkt_columns(df: DataFrame, text_col: str, srid: int, out: str = "geom"
         .when(k == "MULTIPOINT", (rs == "R") | rs.rlike(r"^\(R(?:,R)*\)$"))
         .otherwise(F.lit(False))
     )
-    df = df.withColumn(structure_ok, structure)
-    df = df.withColumn(tokens, F.split(F.regexp_replace(F.col(body), r"[()]", " "), ","))
-    tokens_ok = F.forall(F.col(tokens), lambda v: v.rlike(_VERTEX))
 
     # Separators: ')),((' between polygons, '),(' between rings or paths.
-    s = F.regexp_replace(F.col(body), r"\)\s*\)\s*,\s*\(\s*\(", "|")
-    s = F.regexp_replace(s, r"\)\s*,\s*\(", ";")
-    s = F.regexp_replace(s, r"[()]", "")
-
-    def rings_of(part: Column) -> Column:
-        return F.transform(F.split(part, ";"), lambda r: F.transform(F.split(r, ","), _vertex))
-
+    s = F.when(k == "MULTIPOLYGON", F.regexp_replace(F.col(body), r"\)\s*\)\s*,\s*\(\s*\(", "|")).otherwise(F.col(body))
+    s = F.translate(F.regexp_replace(s, r"\)\s*,\s*\(", ";"), "()", "")
+    rings = F.transform(F.split(s, r"\|"), lambda part: F.transform(F.split(part, ";"), _path))
     parts = (
-        F.when(k == "MULTIPOLYGON", F.transform(F.split(s, r"\|"), rings_of))
-        .when(k == "POLYGON", F.array(rings_of(s)))
-        .when(k == "MULTILINESTRING", F.transform(F.split(s, ";"), lambda r: F.array(F.transform(F.split(r, ","), _vertex))))
-        .when(k == "MULTIPOINT", F.transform(F.split(F.regexp_replace(s, ";", ","), ","), lambda v: F.array(F.array(_vertex(v)))))
-        .otherwise(F.array(F.array(F.transform(F.split(s, ","), _vertex))))
+        F.when(k == "MULTILINESTRING", F.transform(F.flatten(rings), lambda r: F.array(r)))
+        .when(k == "MULTIPOINT", F.transform(F.flatten(F.flatten(rings)), lambda v: F.array(F.array(v))))
+        .otherwise(rings)
     )
-    usable = F.col(structure_ok) & tokens_ok & F.col(kw).isin(*_KINDS)
-    df = df.withColumn("__parts", F.when(usable, parts))
+    df = df.withColumn("__parts", F.when(structure & F.col(body).rlike(_BODY), parts))
     rings = F.flatten(F.col("__parts"))
     ring_ok = (
         F.when(k.isin("POLYGON", "MULTIPOLYGON"), F.forall(rings, lambda r: (F.size(r) >= 4) & (r[0] == F.element_at(r, -1))))
         .when(k.isin("LINESTRING", "MULTILINESTRING"), F.forall(rings, lambda r: F.size(r) >= 2))
         .otherwise(F.forall(rings, lambda r: F.size(r) == 1))
     )
-    df = df.withColumn("__parts", F.when(ring_ok, F.col("__parts")))
-    df = df.withColumn("__verts", F.flatten(F.flatten(F.col("__parts"))))
+    df = df.withColumn("__verts", F.flatten(rings))
+    usable = ring_ok & ~F.exists("__verts", lambda v: v.isNull())
+    df = df.withColumn("__parts", F.when(usable, F.col("__parts")))
     xs = F.transform(F.col("__verts"), lambda p: p["x"])
     ys = F.transform(F.col("__verts"), lambda p: p["y"])
     geom = F.when(

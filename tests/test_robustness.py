@@ -30,6 +30,14 @@ def test_third_dimension_is_read_and_unknown_keywords_are_not_empty(spark):
     assert (rows[0]["g"]["xmax"], rows[1]["g"]["ymin"]) == (4.0, 2.0)
 
 
+def test_vertices_are_read_without_matching_a_pattern_each(spark):
+    df = W.parse_wkt_columns(spark.createDataFrame([("POINT (1 2)",)], "text string"), "text", 3857)
+    assert "RLIKE(lambda" not in df._jdf.queryExecution().analyzed().toString()
+    rows = _wkt(spark, "POINT (+1. -.5e1)", "POINT (NaN 2)", "POINT (1d 2)", "POINT (1 2 3 4 5)", "LINESTRING (0 0,, 1 1)", "POINT (1e 5)")
+    assert [r["why"] for r in rows] == [None] + ["unparseable"] * 5
+    assert (rows[0]["g"]["xmin"], rows[0]["g"]["ymin"]) == (1.0, -5.0)
+
+
 def test_mixed_labels_fail_even_if_only_counted(spark):
     df = spark.createDataFrame([("POINT (1 2)",), ("SRID=4326;POINT (1 2)",)], "text string")
     parsed = W.parse_wkt_columns(df, "text", 3857, out="g")
