@@ -78,11 +78,13 @@ def parse_wkt_columns(df: DataFrame, text_col: str, srid: int, out: str = "geom"
     tmp = [f"__w{i}" for i in range(4)]
     t_raw, kw, body, ring_sk = tmp
     df = df.withColumn(t_raw, F.btrim(F.col(text_col), F.lit(_SPACE)))
-    labelled = F.upper(F.left(F.col(t_raw), F.lit(5))) == "SRID="
-    given = F.when(labelled, F.regexp_extract(F.col(t_raw), r"^(?i)SRID=([0-9]+);", 1)).otherwise("")
+    labelled = F.left(F.col(t_raw), F.lit(1)).isin("S", "s") & F.col(t_raw).rlike(r"^(?i)SRID=[0-9]+;")
+    given = F.regexp_extract(F.col(t_raw), r"^(?i)SRID=([0-9]+);", 1).cast("int")
     text = F.when(labelled, F.regexp_replace(F.col(t_raw), r"^(?i)SRID=[0-9]+;\s*", "")).otherwise(F.col(t_raw))
-    df = df.withColumns({"__srid": F.when(given != "", given.cast("int")).otherwise(F.lit(srid)), t_raw: text})
-    df = df.withColumn(kw, F.upper(F.regexp_extract(F.col(t_raw), r"^([A-Za-z]+)", 1)))
+    df = df.withColumns({"__srid": F.when(labelled, given).otherwise(F.lit(srid)), t_raw: text})
+    df = df.withColumn(kw, F.regexp_extract(F.col(t_raw), r"^([A-Za-z]+)", 1))
+    # Changing case is slow, and keywords are mostly upper case already.
+    df = df.withColumn(kw, F.when(F.col(kw).isin(*_KINDS), F.col(kw)).otherwise(F.upper(F.col(kw))))
     df = df.withColumn(body, F.regexp_replace(F.col(t_raw), r"^[A-Za-z]+\s*(?:(?i:ZM|Z|M)(?=[\s(])\s*)?", ""))
     # Skeleton of brackets: every innermost (...) becomes R, so that the
     # nesting can be checked on a short string.
@@ -101,7 +103,7 @@ def parse_wkt_columns(df: DataFrame, text_col: str, srid: int, out: str = "geom"
 
     # Separators: ')),((' between polygons, '),(' between rings or paths.
     s = F.when(k == "MULTIPOLYGON", F.regexp_replace(F.col(body), r"\)\s*\)\s*,\s*\(\s*\(", "|")).otherwise(F.col(body))
-    s = F.translate(F.regexp_replace(s, r"\)\s*,\s*\(", ";"), "()", "")
+    s = F.regexp_replace(F.regexp_replace(s, r"\)\s*,\s*\(", ";"), r"[()]", "")
     rings = F.transform(F.split(s, r"\|"), lambda part: F.transform(F.split(part, ";"), _path))
     parts = (
         F.when(k == "MULTILINESTRING", F.transform(F.flatten(rings), lambda r: F.array(r)))
